@@ -73,6 +73,10 @@ def exact_medians(
 ) -> dict[str, float | None]:
     """Exact median of each column; an even count averages the middle two.
 
+    Two jobs in the usual case: a sketch pass (counts and a bracket of
+    approximate quantiles around the middle) and a selection pass. When the
+    table is so large that a bracket could hold more than ``max_bracket``
+    values, brackets are first narrowed by re-sketching only their contents.
     A column with no present value gets None.
     """
     cols = list(cols)
@@ -86,36 +90,25 @@ def exact_medians(
           for i, c in enumerate(cols)],
     ).first()
     n = {c: first[f"n{i}"] for i, c in enumerate(cols)}
-    bracket = {}
-    for i, c in enumerate(cols):
-        if n[c]:
-            lo, hi = first[f"q{i}"]
-            bracket[c] = (lo, hi)
+    bracket = {c: tuple(first[f"q{i}"]) for i, c in enumerate(cols) if n[c]}
     result: dict[str, float | None] = {c: None for c in cols}
     pending = [c for c in cols if n[c]]
+    large = [c for c in pending if 4.0 * n[c] / accuracy > max_bracket]
     for _ in range(max_rounds):
-        if not pending:
+        if not large:
             break
-        below, inside = _bracket_counts(values, pending, bracket)
-        ready, wide = [], []
-        for c in pending:
-            r1, r2 = _middle_ranks(n[c])
-            if not (below[c] <= r1 and r2 < below[c] + inside[c]):
-                # The sketch missed the middle (it should not): restart from the whole range.
-                bracket[c] = (-math.inf, math.inf)
-                below[c], inside[c] = 0, n[c]
-                wide.append(c)
-            elif inside[c] > max_bracket:
-                wide.append(c)
-            else:
-                ready.append(c)
-        if ready:
-            result.update(_select_ranks(values, ready, bracket, below, n))
+        below, inside = _bracket_counts(values, large, bracket)
+        wide = [c for c in large if inside[c] > max_bracket]
         if wide:
             _narrow(values, wide, bracket, below, inside, n, accuracy)
-        pending = wide
-    if pending:
-        result.update(_select_ranks(values, pending, bracket, _bracket_counts(values, pending, bracket)[0], n))
+        large = wide
+    found, missed = _select_ranks(values, pending, bracket, n)
+    result.update(found)
+    if missed:
+        # A sketch missed the middle (it should not): select over the whole range.
+        for c in missed:
+            bracket[c] = (-math.inf, math.inf)
+        result.update(_select_ranks(values, missed, bracket, n)[0])
     return result
 
 
@@ -157,39 +150,52 @@ def _narrow(values, cols, bracket, below, inside, n, accuracy):
             bracket[c] = tuple(row[f"q{i}"])
 
 
-def _select_ranks(values: DataFrame, cols, bracket, below, n) -> dict[str, float]:
-    """Exact middle values from the grouped values inside each bracket."""
-    parts = []
-    for c in cols:
-        lo, hi = bracket[c]
-        parts.append(values.where(_in_bracket(c, lo, hi))
-                     .select(F.lit(c).alias("column"), F.col(c).alias("value")))
-    inside = parts[0]
-    for p in parts[1:]:
-        inside = inside.unionByName(p)
-    counts = inside.groupBy("column", "value").count()
-    w = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("before", F.coalesce(F.sum("count").over(w), F.lit(0)))
-    targets = []
+def _literal_map(pairs) -> F.Column:
+    items = []
+    for k, v in pairs:
+        items += [F.lit(k), F.lit(v)]
+    return F.create_map(*items)
+
+
+def _select_ranks(values: DataFrame, cols, bracket, n):
+    """Exact middle values, from one scan and one grouped window.
+
+    Every value below its column's bracket collapses into one count per
+    column; values inside are grouped by value. A running sum over that
+    small, ordered result gives each value's first rank.
+    """
+    long = to_long(values, cols)
+    lo = F.element_at(_literal_map([(c, float(bracket[c][0])) for c in cols]), F.col("column"))
+    hi = F.element_at(_literal_map([(c, float(bracket[c][1])) for c in cols]), F.col("column"))
+    v = F.col("value")
+    inside = v.isNotNull() & (v >= lo) & (v <= hi)
+    below = v.isNotNull() & (v < lo)
+    grouped = (long.where(inside | below)
+               .groupBy("column", inside.cast("int").alias("ins"), F.when(inside, v).alias("v"))
+               .count())
+    w = Window.partitionBy("column").orderBy("ins", "v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = grouped.withColumn("before", F.coalesce(F.sum("count").over(w), F.lit(0)))
+    r1 = F.element_at(_literal_map([(c, _middle_ranks(n[c])[0]) for c in cols]), F.col("column"))
+    r2 = F.element_at(_literal_map([(c, _middle_ranks(n[c])[1]) for c in cols]), F.col("column"))
+
+    def covers(r: F.Column) -> F.Column:
+        return (F.col("before") <= r) & (F.col("before") + F.col("count") > r)
+
+    hits = ranked.where((F.col("ins") == 1) & (covers(r1) | covers(r2))) \
+        .select("column", "v", "before", "count").collect()
+    spans: dict[str, list[tuple[int, int, float]]] = {c: [] for c in cols}
+    for h in hits:
+        spans[h["column"]].append((h["before"], h["count"], h["v"]))
+    found, missed = {}, []
     for c in cols:
-        r1, r2 = _middle_ranks(n[c])
-        targets.append((c, r1 - below[c], r2 - below[c]))
-    def covers(t: int) -> F.Column:
-        return (F.col("before") <= t) & (F.col("before") + F.col("count") > t)
-
-    cond = F.lit(False)
-    for c, t1, t2 in targets:
-        cond = cond | ((F.col("column") == c) & (covers(t1) | covers(t2)))
-    rows = ranked.where(cond).select("column", "value", "before", "count").collect()
-    found: dict[str, list[tuple[int, int, float]]] = {c: [] for c in cols}
-    for r in rows:
-        found[r["column"]].append((r["before"], r["count"], r["value"]))
-    out = {}
-    for c, t1, t2 in targets:
-        def at(t: int, c: str = c) -> float:
-            return next(v for start, cnt, v in found[c] if start <= t < start + cnt)
-        out[c] = (at(t1) + at(t2)) / 2.0
-    return out
+        a, b = _middle_ranks(n[c])
+        va = [val for start, cnt, val in spans[c] if start <= a < start + cnt]
+        vb = [val for start, cnt, val in spans[c] if start <= b < start + cnt]
+        if va and vb:
+            found[c] = (va[0] + vb[0]) / 2.0
+        else:
+            missed.append(c)
+    return found, missed
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.001) -> dict[str, float | None]:

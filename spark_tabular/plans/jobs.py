@@ -9,6 +9,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -515,14 +517,20 @@ def _prepared(spark: SparkSession, folder: str, recipe) -> DataFrame:
     return Preparation(recipe).fit(df).transform(df, keep=[L.KEY, L.LABEL])
 
 
+def _prepared_with_gaps(spark: SparkSession, folder: str, recipe) -> DataFrame:
+    """The recipe's features even where some stay missing (those cells are null)."""
+    df = _listings(spark, folder)
+    return Preparation(replace(recipe, require_complete=False)).fit(df).transform(df, keep=[L.KEY, L.LABEL])
+
+
 def prepare_features_full(spark: SparkSession, folder: str) -> DataFrame:
     """Listings as the 47 standardized features of the full preparation."""
     return _prepared(spark, folder, FULL)
 
 
 def prepare_features_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings as the baseline preparation's features (fails if any stays missing)."""
-    return _prepared(spark, folder, BASELINE)
+    """Listings as the baseline preparation's features; cells it leaves unfilled stay null."""
+    return _prepared_with_gaps(spark, folder, BASELINE)
 
 
 def prepare_features_compact(spark: SparkSession, folder: str) -> DataFrame:
