@@ -36,16 +36,16 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder, schema, file_pattern=f"{FEED}.parquet")
 
 
-def dedupe_scrapes(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Append each distinct scrape once to ``<root>/scrapes``; return that table."""
-    q = (drop_redeliveries(_feed(spark, folder)).writeStream.format("parquet")
+def dedupe_scrapes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Append each distinct scrape of the ``feed`` stream once to ``<root>/scrapes``; return that table."""
+    q = (drop_redeliveries(feed).writeStream.format("parquet")
          .option("checkpointLocation", f"{root}/checkpoint").option("path", f"{root}/scrapes")
          .trigger(availableNow=True).start())
     run_to_end(q)
     return spark.read.parquet(f"{root}/scrapes")
 
 
-def current_listings(spark: SparkSession, folder: str, root: str) -> DataFrame:
+def current_listings(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
     """Each listing's latest scrape, kept in a versioned table updated per batch.
 
     A batch is reduced to its latest version per listing (a grouped max,
@@ -53,7 +53,6 @@ def current_listings(spark: SparkSession, folder: str, root: str) -> DataFrame:
     same max, so late, older scrapes never replace newer ones and a replayed
     batch rewrites its own version identically.
     """
-    feed = _feed(spark, folder)
     cols = [L.FEED_KEY, L.SCRAPE_KEY, "scraped_at",
             *[c for c in feed.columns if c not in (L.FEED_KEY, L.SCRAPE_KEY, "scraped_at", "ingested_at")]]
     table = VersionedTable(spark, f"{root}/table")
@@ -73,12 +72,12 @@ def current_listings(spark: SparkSession, folder: str, root: str) -> DataFrame:
 
 def stream_current_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Latest scraped version of every listing, maintained while streaming the feed."""
-    return current_listings(spark, folder, run_folder(spark, "stream-current-listings"))
+    return current_listings(spark, _feed(spark, folder), run_folder(spark, "stream-current-listings"))
 
 
 def stream_dedupe_scrapes(spark: SparkSession, folder: str) -> DataFrame:
     """The feed without redelivered copies: one row per scrape_id."""
-    return dedupe_scrapes(spark, folder, run_folder(spark, "stream-dedupe-scrapes"))
+    return dedupe_scrapes(spark, _feed(spark, folder), run_folder(spark, "stream-dedupe-scrapes"))
 
 
 def stream_score_scrapes(spark: SparkSession, folder: str) -> DataFrame:
