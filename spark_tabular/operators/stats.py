@@ -34,26 +34,29 @@ def shape(df: DataFrame) -> tuple[int, int]:
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:
-    """Per column in one pass: n, mean, sample and population deviation, min, max."""
+    """Per column in one pass: n, mean, sample and population deviation, min, max.
+
+    Values are projected once (NaN turned into null) and each column keeps a
+    single central-moment buffer; the sample deviation is derived from the
+    population one.
+    """
     if not cols:
         return {}
+    values = df.select(*[present(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        x = present(df, c)
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"), F.stddev_pop(x).alias(f"sdp{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-        ]
-    row = df.agg(*aggs).first()
+    for i, _ in enumerate(cols):
+        x = F.col(f"v{i}")
+        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_pop(x).alias(f"sdp{i}"),
+                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    row = values.agg(*aggs).first()
     out = {}
     for i, c in enumerate(cols):
-        n = row[f"n{i}"]
+        n, sdp = row[f"n{i}"], row[f"sdp{i}"]
         out[c] = {
             "n": n,
             "mean": row[f"mean{i}"],
-            "std": row[f"sd{i}"] if n >= 2 else None,
-            "std_pop": row[f"sdp{i}"],
+            "std": sdp * math.sqrt(n / (n - 1)) if n >= 2 and sdp is not None else None,
+            "std_pop": sdp,
             "min": row[f"min{i}"],
             "max": row[f"max{i}"],
         }
