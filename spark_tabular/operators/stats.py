@@ -72,7 +72,7 @@ def exact_medians(
     cols: Sequence[str],
     accuracy: int = 10000,
     max_bracket: int = 200000,
-    max_rounds: int = 6,
+    max_passes: int = 6,
 ) -> dict[str, float | None]:
     """Exact median of each column; an even count averages the middle two.
 
@@ -97,7 +97,7 @@ def exact_medians(
     result: dict[str, float | None] = {c: None for c in cols}
     pending = [c for c in cols if n[c]]
     large = [c for c in pending if 4.0 * n[c] / accuracy > max_bracket]
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         if not large:
             break
         below, inside = _bracket_counts(values, large, bracket)

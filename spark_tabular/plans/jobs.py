@@ -581,5 +581,5 @@ def cross_validate_pca_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_models_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Own PCA, linear and logistic fits against reference solvers on an 80/20 holdout."""
+    """Own PCA, linear and logistic fits against established solvers on an 80/20 holdout."""
     return compare_models(_listings(spark, folder))

@@ -12,7 +12,7 @@ Three recipes are provided:
 
 * ``full``     - 47 features: every fill, flags, host age, amenity counts and
                  the first three verification kinds.
-* ``baseline`` - the first submitted form: partial fills, room-type
+* ``baseline`` - the lightest form: partial fills, room-type
                  indicators, unfilled host age; refuses to fit when a
                  feature is still missing.
 * ``compact``  - 29 features: the full recipe without host, location and most

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spark_tabular.functions.columns import classify
 from spark_tabular.operators.frame import dedupe_by_key, drop_incomplete
-from spark_tabular.operators.linalg import PCAModel, fit_pca, fit_pca_with_label, select_k_best
+from spark_tabular.operators.linalg import PCAModel, fit_pca, fit_pca_with_label, fix_signs, select_k_best
 from spark_tabular.operators.metrics import (
     classification_report,
     grouped_auc,
@@ -42,8 +42,8 @@ from spark_tabular.plans.recipes import FULL, Preparation, PreparedModel, Recipe
 def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, key: str = L.KEY) -> DataFrame:
     """Score-side features bound by name to the training features.
 
-    ``refit=True`` prepares the scoring table with its own statistics, as
-    the original workflow did; ``refit=False`` reuses the training ones.
+    ``refit=True`` prepares the scoring table with its own statistics, so a
+    scoring batch stands alone; ``refit=False`` reuses the training ones.
     """
     if not refit:
         return train_prep.transform(score, keep=[key])
@@ -91,7 +91,7 @@ def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20,
                    folds: int = 10, seed: int = 2023, rate: float = 0.1, steps: int = 1000) -> DataFrame:
     """Per-fold ROC area after preparation, PCA and univariate selection.
 
-    As in the original workflow, preparation, PCA and selection are fitted
+    Preparation, PCA and selection are fitted
     once on all rows before the folds are cut. All fold models train in the
     same passes: each row's gradient is masked out of its own fold's model.
     """
@@ -120,13 +120,13 @@ def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20,
 
 
 def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Own solvers against reference solvers on one holdout split.
+    """Own solvers against established solvers on one holdout split.
 
     * PCA (k = 2) against MLlib's PCA of the same standardized rows: largest
       absolute loading difference after fixing signs.
     * Linear descent (rate 0.01, 3000 steps) against least squares: test MSE.
     * Logistic descent (rate 0.1, 1000 steps) against the converged
-      L2-penalised model (C = 1): test class reports and ROC-free metrics.
+      L2-penalised model (C = 1): test class reports.
     Returns (comparison, model, metric, value) rows.
     """
     from pyspark.ml.feature import PCA as MLPCA
@@ -144,11 +144,11 @@ def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float
                        for c, m, s in zip(own.columns, own.means, own.scales)])
     vec = VectorAssembler(inputCols=feats, outputCol="v").transform(z)
     ml = MLPCA(k=2, inputCol="v", outputCol="p").fit(vec)
-    ml_vecs = ml.pc.toArray()
-    from spark_tabular.operators.linalg import fix_signs
-    diff = float(np.max(np.abs(fix_signs(ml_vecs) - np.asarray(own.vectors))))
+    ml_vecs, own_vecs = fix_signs(ml.pc.toArray()), np.asarray(own.vectors)
+    diff = float(np.max(np.abs(ml_vecs - own_vecs)))
+    close = bool(np.all(np.abs(own_vecs - ml_vecs) <= 1e-8 + 1e-5 * np.abs(ml_vecs)))
     rows += [("pca", "own_vs_mllib", "max_abs_loading_diff", diff),
-             ("pca", "own_vs_mllib", "all_close", float(diff <= 1e-5 + 1e-5))]
+             ("pca", "own_vs_mllib", "all_close", float(close))]
     lin = LinearGD(0.01, 3000).fit(train, feats, L.LABEL)
     ols = LeastSquares().fit(train, feats, L.LABEL)
     for name, m in (("linear_gd", lin), ("least_squares", ols)):
