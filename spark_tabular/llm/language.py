@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spark_tabular.llm.tables import read_corpus
 
 SLOTS = 1 << 16
-SAMPLE_DOCS = 6_000
+SAMPLE_DOCS = 4_000
 EPOCHS = 3
 UNDETERMINED = "und"
 
@@ -39,7 +39,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     grams = (grams ^ (grams >> np.uint32(16))) * _FACTORS[1]
     counts = np.bincount(grams >> np.uint32(16), minlength=SLOTS)
     slots = np.flatnonzero(counts)
-    return slots, counts[slots]
+    return slots.astype(np.int32), counts[slots].astype(np.int32)
 
 
 @dataclass
