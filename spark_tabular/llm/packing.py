@@ -62,10 +62,11 @@ class WordTokenizer:
         words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().encode("utf-8", "replace").split()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {w for w in words if w not in self.known}
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self._learn(set(words).difference(self.known))
+            return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, new: set[bytes]) -> None:
         stems: dict[bytes, list[bytes]] = {}
