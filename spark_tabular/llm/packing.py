@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 GROUP_ITEMS = 50_000
 FULL_SHARE = 0.995
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 500_000
 
 PIECES = "doc_id long, copy long, piece int, start long, length long, ids_crc32 long"
 
@@ -43,7 +43,6 @@ class WordTokenizer:
     loaded: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
-        self.full = Tokenizer.from_file(path)
         self.bare = Tokenizer.from_file(path)
         self.bare.normalizer = normalizers.Sequence([])
         vocabulary = self.bare.get_vocab()

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 SPACES = b" \t\n\v\f\r"
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 400_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -38,7 +38,7 @@ _BYTE_VALUE_LOWER = _BYTE_VALUE.copy()
 _BYTE_VALUE_LOWER[65:91] = _BYTE_VALUE[97:123]
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=6)
 def _powers(base: int, size: int) -> np.ndarray:
     out = np.full(size, base, np.uint64)
     out[0] = 1
