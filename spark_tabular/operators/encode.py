@@ -1,6 +1,6 @@
 """Encoders learned from data: t/f flags, one-hot categories, list tokens.
 
-Fitting returns small driver-side values (a column list, a capped category
+Fitting returns small driver-side values (a column list, a category
 list, n tokens); applying them is a projection with those values as literals.
 """
 
@@ -64,16 +64,9 @@ def flag_expr(c: str) -> Column:
     return F.when(F.col(c) == TRUE, F.lit(1)).when(F.col(c) == FALSE, F.lit(0))
 
 
-def encode_flags(df: DataFrame, flags: Sequence[str]) -> DataFrame:
-    return df.select(*[flag_expr(c).alias(c) if c in flags else F.col(c) for c in df.columns])
-
-
-def one_hot_categories(df: DataFrame, col: str, cap: int = 1000) -> list[str]:
-    """Sorted distinct present values; more than ``cap`` of them is an error."""
-    values = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(cap + 1).collect()]
-    if len(values) > cap:
-        raise ValueError(f"{col} has more than {cap} categories; one-hot encoding refused")
-    return sorted(values)
+def one_hot_categories(df: DataFrame, col: str) -> list[str]:
+    """Sorted distinct present values: each becomes a column, so there are as many as a table can be wide."""
+    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
 def one_hot_exprs(col: str, categories: Sequence[str], prefix: str | None = None) -> list[Column]:

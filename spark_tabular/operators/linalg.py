@@ -67,6 +67,9 @@ def covariance(df: DataFrame, cols: Sequence[str], ddof: int = 0):
     n, g = cross_products(df, cols, means)
     denom = n - ddof
     cov = g / denom if denom > 0 else np.full_like(g, np.nan)
+    # Rounding in the mean would leave a constant column a tiny deviation.
+    constant = np.array([m[c]["min"] is not None and m[c]["min"] == m[c]["max"] for c in cols])
+    cov[constant, :] = cov[:, constant] = 0.0
     return n, means, cov
 
 

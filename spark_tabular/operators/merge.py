@@ -1,8 +1,8 @@
 """Latest version per key, and merging newer versions into a current table.
 
 "Latest" is the maximum of a struct that starts with the ordering columns,
-so it is an ordinary grouped aggregation (combined map-side, no sort) and a
-late, older version never beats a newer one. Merging is the same maximum
+so it is an ordinary grouped aggregation, combined map-side, and a late, older
+version never beats a newer one. Merging is the same maximum
 over the union of the current table and the updates: applying a batch twice,
 or batches in any order, gives the same table.
 
@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_tabular.session import path_exists
+
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple (nulls lowest)."""
@@ -40,10 +41,9 @@ class VersionedTable:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long").json(f"{self.root}/_commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/_commits"):
             return None
+        return self.spark.read.schema("version long").json(f"{self.root}/_commits")
 
     def latest_version(self, before: int | None = None) -> int | None:
         log = self._log()

@@ -148,7 +148,7 @@ class DesignBlocks:
         if self.n == 0:
             raise ValueError("no training rows")
         width = (self.d + 2) * 8
-        target = max(2, min(4 * default_parallelism(spark), math.ceil(self.n * width / block_bytes)))
+        target = max(2, math.ceil(self.n * width / block_bytes))
         if sel.rdd.getNumPartitions() != target:
             sel = sel.repartition(target)
         cols = self.d + 2

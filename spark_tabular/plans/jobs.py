@@ -58,11 +58,12 @@ from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.operators.stats import approx_medians, column_stats, exact_medians, missing_profile
 from spark_tabular.operators.validate import clean, nan_rules, quarantine
 from spark_tabular.plans import listings as L
-from spark_tabular.plans.recipes import BASELINE, COMPACT, FULL, Preparation, detect_listing_flags
+from spark_tabular.plans.recipes import BASELINE, BASELINE_FILLED, COMPACT, FULL, Preparation, detect_listing_flags
 from spark_tabular.plans.workflows import (
     compare_models,
     complete_case_regression,
     cross_validate,
+    holdout_auc,
     model_terms,
     train_and_score,
 )
@@ -544,8 +545,9 @@ def prepare_features_compact(spark: SparkSession, folder: str) -> DataFrame:
 def _train_score(spark: SparkSession, folder: str, job: str, **kw) -> DataFrame:
     train = _listings(spark, folder)
     score = read_parquet_table(spark, folder, "new_listings")
-    scored = train_and_score(train, score, **kw)
-    path = f"{run_folder(spark, job)}/predictions"
+    root = run_folder(spark, job)
+    scored = train_and_score(train, score, store=f"{root}/model", **kw)
+    path = f"{root}/predictions"
     write_predictions(scored, path)
     return read_predictions(spark, path)
 
@@ -561,8 +563,13 @@ def train_and_score_frozen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_score_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Baseline preparation and logistic descent; refuses incomplete features."""
-    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE, refit=True)
+    """Baseline preparation with every gap filled, and logistic descent."""
+    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE_FILLED, refit=True)
+
+
+def holdout_roc_auc_full(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC area of the full train-and-score model on a fifth of the labelled listings."""
+    return holdout_auc(_listings(spark, folder), FULL)
 
 
 def train_and_score_compact(spark: SparkSession, folder: str) -> DataFrame:
@@ -572,7 +579,7 @@ def train_and_score_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline preparation, 42 principal components, 3000 descent steps."""
-    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE, refit=True, steps=3000, k_pca=42)
+    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE_FILLED, refit=True, steps=3000, k_pca=42)
 
 
 def cross_validate_pca_selection(spark: SparkSession, folder: str) -> DataFrame:

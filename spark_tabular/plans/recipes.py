@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +108,14 @@ BASELINE = Recipe(
     room_one_hot=True,
 )
 
+BASELINE_FILLED = replace(
+    BASELINE,
+    name="baseline_filled",
+    median_fill=(*BASELINE.median_fill, "host_listings_count", "host_total_listings_count"),
+    constant_fill=(("calculated_host_listings_count", 0),),
+    host_age="filled",
+)
+
 _COMPACT_EXTRA_DROP = ("host_since", "host_is_superhost", "host_verifications", "host_has_profile_pic",
                        "host_identity_verified", "latitude", "longitude", "availability_60", "availability_90",
                        "maximum_nights", "minimum_minimum_nights", "maximum_minimum_nights",
@@ -126,7 +134,11 @@ COMPACT = Recipe(
     verification_tokens=0,
 )
 
-RECIPES = {r.name: r for r in (FULL, BASELINE, COMPACT)}
+RECIPES = {r.name: r for r in (FULL, BASELINE, BASELINE_FILLED, COMPACT)}
+
+
+def _tuples(value: object) -> object:
+    return tuple(_tuples(v) for v in value) if isinstance(value, list) else value
 
 
 @dataclass
@@ -235,7 +247,7 @@ class PreparedModel:
 
     def to_json(self) -> str:
         return json.dumps({
-            "recipe": self.recipe.name, "medians": self.medians, "modes": self.modes, "flags": self.flags,
+            "recipe": asdict(self.recipe), "medians": self.medians, "modes": self.modes, "flags": self.flags,
             "host_age_bounds": self.host_age_bounds, "room_types": self.room_types, "tokens": self.tokens,
             "scaling": self.scaling, "features": self.features, "rows": self.rows,
         })
@@ -244,7 +256,7 @@ class PreparedModel:
     def from_json(text: str) -> PreparedModel:
         d = json.loads(text)
         return PreparedModel(
-            RECIPES[d["recipe"]], d["medians"], d["modes"], d["flags"],
+            Recipe(**{k: _tuples(v) for k, v in d["recipe"].items()}), d["medians"], d["modes"], d["flags"],
             tuple(d["host_age_bounds"]) if d["host_age_bounds"] else None, d["room_types"], d["tokens"],
             {k: tuple(v) for k, v in d["scaling"].items()}, d["features"], d["rows"])
 
@@ -256,7 +268,8 @@ class Preparation:
         self.recipe = RECIPES[recipe] if isinstance(recipe, str) else recipe
         self.key, self.label = key, label
 
-    def fit(self, df: DataFrame) -> PreparedModel:
+    def fit(self, df: DataFrame, like: PreparedModel | None = None) -> PreparedModel:
+        """Learn from ``df``; ``like`` gives the flags, tokens and categories instead, so that features agree."""
         r = self.recipe
         model = PreparedModel(r)
         keep = [c for c in (self.key, self.label) if c in df.columns]
@@ -277,6 +290,8 @@ class Preparation:
         if r.host_age is not None and "host_since" in cleaned_cols:
             b = cleaned.agg(F.min("host_since").alias("lo"), F.max("host_since").alias("hi")).first()
             model.host_age_bounds = (b["lo"], b["hi"])
+        if like is not None:
+            model.flags, model.tokens, model.room_types = like.flags, like.tokens, like.room_types
         # Level 2: scaling statistics of the finished features, and their completeness.
         features_df = model._encoded(model._filled(cleaned), keep)
         model.features = [c for c in features_df.columns if c not in keep]

@@ -24,11 +24,9 @@ from spark_tabular.operators.metrics import (
 )
 from spark_tabular.operators.models import (
     DesignBlocks,
-    LeastSquares,
     LinearGD,
     LinearModel,
     LogisticGD,
-    LogisticNewton,
     _summary,
     linear_gd_from_summary,
     max_stable_rate,
@@ -37,6 +35,7 @@ from spark_tabular.operators.scale import fit_standardizer
 from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import FULL, Preparation, PreparedModel, Recipe
+from spark_tabular.session import checkpoint_root
 
 
 def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, key: str = L.KEY) -> DataFrame:
@@ -47,7 +46,7 @@ def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, ke
     """
     if not refit:
         return train_prep.transform(score, keep=[key])
-    own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score)
+    own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score, like=train_prep)
     missing = [c for c in train_prep.features if c not in own.features]
     if missing:
         raise KeyError(f"training features absent from the scoring table: {missing}")
@@ -62,6 +61,11 @@ def restandardized(pca: PCAModel, df: DataFrame) -> PCAModel:
     return PCAModel(pca.columns, means, scales, pca.eigenvalues, pca.vectors, pca.n)
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1, steps: int = 1000,
                k_pca: int | None = None):
     """Preparation, optional PCA and logistic model, all fitted on ``train``."""
@@ -69,6 +73,8 @@ def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1,
     x = prep.transform(train, keep=[L.KEY, L.LABEL])
     features, pca = prep.features, None
     if k_pca:
+        # Every component reads every feature: written once, features are not computed anew for each.
+        x = _settled(x)
         pca = fit_pca(x, prep.features, k_pca, scale=True)
         x = pca.transform(x, keep=[L.KEY, L.LABEL])
         features = [f"pc{j + 1}" for j in range(pca.k)]
@@ -77,16 +83,39 @@ def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1,
 
 
 def train_and_score(train: DataFrame, score: DataFrame, recipe: Recipe | str = FULL, refit: bool = True,
-                    rate: float = 0.1, steps: int = 1000, k_pca: int | None = None) -> DataFrame:
-    """(id, expensive) for each distinct scoring id: the predicted probability."""
+                    rate: float = 0.1, steps: int = 1000, k_pca: int | None = None, store: str | None = None) -> DataFrame:
+    """(id, expensive) for each distinct scoring id: the predicted probability.
+
+    ``store`` names a folder for the model: its weights and, with PCA, the
+    component loadings.
+    """
     prep, pca, model = fit_scorer(train, recipe, rate, steps, k_pca)
+    if store:
+        model_terms(train.sparkSession, model).write.mode("overwrite").parquet(f"{store}/weights")
+        if pca is not None:
+            pca.loadings(train.sparkSession).write.mode("overwrite").parquet(f"{store}/loadings")
     xs = prepare_scoring(prep, score, refit)
     if pca is not None:
+        xs = _settled(xs)
         xs = (restandardized(pca, xs) if refit else pca).transform(xs, keep=[L.KEY])
     scored = xs.select(L.KEY, model.probability().alias("expensive"))
     return dedupe_by_key(scored, L.KEY)
 
 
+def holdout_auc(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0.2, seed: int = 42,
+                rate: float = 0.1, steps: int = 1000) -> DataFrame:
+    """(n_train, n_test, auc): quality of train-and-score on listings that it has not seen."""
+    sided = df.withColumn("side", side_expr(L.KEY, test_size, seed))
+    train, test = (sided.where(F.col("side") == s).drop("side") for s in ("train", "test"))
+    scored = train_and_score(train, test.drop(L.LABEL), recipe, True, rate, steps)
+    labels = dedupe_by_key(test.select(L.KEY, L.LABEL), L.KEY)
+    joined = scored.withColumnRenamed("expensive", "p").join(labels, L.KEY).select(L.LABEL, "p", F.lit(0).alias("all"))
+    found = grouped_auc(joined, L.LABEL, "p", "all", threshold=0.5)
+    n_train = train.select(L.KEY).distinct().count()
+    return df.sparkSession.createDataFrame(
+        [(n_train, labels.count(), found[0]["auc"] if found else None)], "n_train bigint, n_test bigint, auc double")
+
+
 def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20, k_best: int = 10,
                    folds: int = 10, seed: int = 2023, rate: float = 0.1, steps: int = 1000) -> DataFrame:
     """Per-fold ROC area after preparation, PCA and univariate selection.
@@ -119,18 +148,22 @@ def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20,
         rows, "fold int, n bigint, auc double, auc_hard double, mean_auc double, std_auc double")
 
 
-def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0.2, seed: int = 42,
+                   steps: int = 3000) -> DataFrame:
     """Own solvers against established solvers on one holdout split.
 
     * PCA (k = 2) against MLlib's PCA of the same standardized rows: largest
       absolute loading difference after fixing signs.
-    * Linear descent (rate 0.01, 3000 steps) against least squares: test MSE.
-    * Logistic descent (rate 0.1, 1000 steps) against the converged
-      L2-penalised model (C = 1): test class reports.
+    * Linear descent (rate 0.01, 3000 steps) against MLlib's least squares: test MSE.
+    * Logistic descent (rate 0.1, 3000 steps) against MLlib's logistic regression
+      with an L2 penalty (C = 1): test class reports, and the probabilities of
+      the five test listings with the smallest ids.
     Returns (comparison, model, metric, value) rows.
     """
     from pyspark.ml.feature import PCA as MLPCA
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
 
     spark = df.sparkSession
     prep = Preparation(recipe).fit(df)
@@ -150,21 +183,21 @@ def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float
     rows += [("pca", "own_vs_mllib", "max_abs_loading_diff", diff),
              ("pca", "own_vs_mllib", "all_close", float(close))]
     lin = LinearGD(0.01, 3000).fit(train, feats, L.LABEL)
-    ols = LeastSquares().fit(train, feats, L.LABEL)
-    for name, m in (("linear_gd", lin), ("least_squares", ols)):
+    design = VectorAssembler(inputCols=feats, outputCol="v").transform(train).select("v", F.col(L.LABEL).cast("double").alias("y"))
+    # MLlib's solver also takes collinear features, such as a count and its parts.
+    ols = LinearRegression(featuresCol="v", labelCol="y", solver="normal").fit(design)
+    ridge = LogisticRegression(featuresCol="v", labelCol="y", regParam=1.0 / design.count(), standardization=False, maxIter=200).fit(design)
+    for name, m in (("linear_gd", lin), ("mllib_least_squares", LinearModel(feats, ols.coefficients.tolist(), float(ols.intercept)))):
         mse = mean_squared_error(test.select(L.LABEL, m.score().alias("pred")), L.LABEL, "pred").first()["mse"]
         rows.append(("linear", name, "test_mse", mse))
-    blocks = DesignBlocks(train, feats, L.LABEL)
-    try:
-        gd = LogisticGD(0.1, 1000).fit_blocks(blocks)[0]
-        l2 = LogisticNewton(C=1.0).fit_blocks(blocks)
-    finally:
-        blocks.release()
-    for name, m in (("logistic_gd", gd), ("logistic_l2", l2)):
+    gd = LogisticGD(0.1, steps).fit(train, feats, L.LABEL)
+    for name, m in (("logistic_gd", gd), ("mllib_logistic_l2", LinearModel(feats, ridge.coefficients.tolist(), float(ridge.intercept)))):
         scored = test.select(L.LABEL, classify(m.probability()).alias("pred"))
         for r in classification_report(scored, L.LABEL, "pred").collect():
             for metric in ("precision", "recall", "f1"):
                 rows.append(("logistic", name, f"{r['label']}_{metric}", float(r[metric])))
+        few = test.select(L.KEY, m.probability().alias("p")).distinct().orderBy(L.KEY).limit(5).collect()
+        rows += [("logistic", name, f"probability_{r[L.KEY]}", float(r["p"])) for r in few]
     x.unpersist()
     return spark.createDataFrame(rows, "comparison string, model string, metric string, value double")
 

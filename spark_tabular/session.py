@@ -2,9 +2,9 @@
 
 Long iterative fits and streaming jobs write their state (model files, stream
 checkpoints, versioned tables) under the cluster's shared checkpoint folder,
-``spark.checkpoint.dir``. The folder is read from the running session; only
-when the session has none (a laptop or a test run) is a private folder created
-and registered.
+``spark.checkpoint.dir``. The folder is read from the running session; a
+local session without one (a laptop or a test run) gets a private folder, but a
+cluster must name one that all executors share.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")
-    # No cluster folder is configured: this is a single-machine session.
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError(f"set {_CONF_KEY} to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="spark-tabular-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -37,5 +38,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))

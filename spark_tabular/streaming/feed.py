@@ -1,10 +1,9 @@
 """The scrape feed as a Structured Streaming source, and its stream operators.
 
 Files arriving in a feed folder are read incrementally (``maxFilesPerTrigger``
-bounds each micro-batch). Redeliveries are exact copies stored at most a
-couple of hours of arrivals after the original, and first deliveries arrive
-in ``ingested_at`` order, so de-duplication keeps each ``scrape_id`` in
-state only for a watermark delay on ``ingested_at`` instead of forever.
+bounds each micro-batch). A scrape may be delivered days late and again at any
+time, so de-duplication keeps every ``scrape_id`` it has seen, in a state store
+on disk that grows by one key per scrape.
 """
 
 from __future__ import annotations
@@ -12,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-REDELIVERY_DELAY = "6 hours"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType, file_pattern: str | None = None,
-              files_per_batch: int = 1) -> DataFrame:
+              files_per_batch: int = 100) -> DataFrame:
     """A streaming DataFrame over the parquet files of ``folder``."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
@@ -24,14 +23,10 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType, file_patte
     return reader.parquet(folder)
 
 
-def drop_redeliveries(stream: DataFrame, key: str = "scrape_id", arrival: str = "ingested_at",
-                      delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each key once: copies arriving within ``delay`` of arrival time are dropped.
-
-    A copy arriving later than the watermark is dropped as late too, which
-    is also right, because its original has been emitted already.
-    """
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([key])
+def drop_redeliveries(stream: DataFrame, key: str = "scrape_id") -> DataFrame:
+    """Each key once, however late the original or a copy arrives."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    return stream.dropDuplicates([key])
 
 
 def run_to_end(query) -> None:

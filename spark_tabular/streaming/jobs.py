@@ -23,7 +23,7 @@ from spark_tabular.operators.validate import clean, nan_rules, quarantine
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import FULL, PreparedModel
 from spark_tabular.plans.workflows import fit_scorer
-from spark_tabular.session import run_folder
+from spark_tabular.session import path_exists, run_folder
 from spark_tabular.sources.tables import read_parquet_table
 from spark_tabular.streaming.feed import drop_redeliveries, read_feed, run_to_end
 
@@ -33,7 +33,8 @@ ORDER = ["scraped_at", L.SCRAPE_KEY]
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
     schema = read_parquet_table(spark, folder, FEED).schema
-    return read_feed(spark, folder, schema, file_pattern=f"{FEED}.parquet")
+    # As a pattern, the path may name one file as well as a folder of parts.
+    return read_feed(spark, f"{folder.rstrip('/')}/{FEED}.parque[t]", schema)
 
 
 def dedupe_scrapes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
@@ -81,21 +82,26 @@ def stream_dedupe_scrapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_score_scrapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct scrape scored by the model trained once on the labelled listings.
+    """Every distinct scrape scored by the model trained once on the labelled listings."""
+    return score_scrapes(spark, folder, _feed(spark, folder), run_folder(spark, "stream-score-scrapes"))
+
+
+def score_scrapes(spark: SparkSession, folder: str, feed: DataFrame, root: str, steps: int = 1000) -> DataFrame:
+    """Score the ``feed`` stream into ``<root>/predictions``; return that table.
 
     The preparation statistics and weights are stored as JSON beside the
-    stream's checkpoint and read back before the stream starts, so every
-    batch (and every restart) scores with the same frozen model.
+    stream's checkpoint. A later call with the same ``root`` resumes the stream
+    and scores with the same frozen model.
     """
-    root = run_folder(spark, "stream-score-scrapes")
-    prep, _, model = fit_scorer(read_parquet_table(spark, folder, "listings"), FULL, 0.1, 1000)
-    spark.createDataFrame([(prep.to_json(), json.dumps(model.to_dict()))], "preparation string, model string") \
-        .coalesce(1).write.mode("overwrite").json(f"{root}/model")
+    if not path_exists(spark, f"{root}/model/_SUCCESS"):
+        prep, _, model = fit_scorer(read_parquet_table(spark, folder, "listings"), FULL, 0.1, steps)
+        spark.createDataFrame([(prep.to_json(), json.dumps(model.to_dict()))], "preparation string, model string") \
+            .coalesce(1).write.mode("overwrite").json(f"{root}/model")
     stored = spark.read.json(f"{root}/model").first()
     prep = PreparedModel.from_json(stored["preparation"])
     model = LinearModel.from_dict(json.loads(stored["model"]))
     keep = [L.SCRAPE_KEY, L.FEED_KEY, "scraped_at"]
-    scored = prep.transform(drop_redeliveries(_feed(spark, folder)), keep=keep) \
+    scored = prep.transform(drop_redeliveries(feed), keep=keep) \
         .select(*keep, model.probability().alias("expensive"))
     q = (scored.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
          .option("path", f"{root}/predictions").trigger(availableNow=True).start())
@@ -104,21 +110,28 @@ def stream_score_scrapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_validate_scrapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Bad cells of each distinct scrape, quarantined as the feed streams.
+    """Bad cells of each distinct scrape, quarantined as the feed streams."""
+    return validate_scrapes(spark, _feed(spark, folder), run_folder(spark, "stream-validate-scrapes"))
+
+
+def validate_scrapes(spark: SparkSession, feed: DataFrame, root: str) -> DataFrame:
+    """Quarantine bad cells of the ``feed`` stream under ``root``; return all of them.
 
     Each batch writes its bad cells and its cleaned rows (bad cells set to
     null) to folders named by batch id, so a replay overwrites, never doubles.
+    A later call with the same ``root`` resumes the stream.
     """
-    root = run_folder(spark, "stream-validate-scrapes")
     late = {"ingested_at": F.col("ingested_at") < F.col("scraped_at")}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         quarantine(batch, L.SCRAPE_KEY, L.VALIDATION_RULES | nan_rules(batch), late) \
             .write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         clean(batch, L.VALIDATION_RULES | nan_rules(batch), late) \
             .write.mode("overwrite").parquet(f"{root}/clean/batch={batch_id}")
+        batch.unpersist()
 
-    q = (drop_redeliveries(_feed(spark, folder)).writeStream.foreachBatch(sink)
+    q = (drop_redeliveries(feed).writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
     return spark.read.parquet(f"{root}/quarantine").select(L.SCRAPE_KEY, "column", "value")
