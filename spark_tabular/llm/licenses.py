@@ -62,7 +62,7 @@ class Templates:
 
 def _notices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     templates = Templates()
-    for frame in frames:
+    for frame in filter(len, frames):
         best = [templates.best(t) for t in frame["text"]]
         yield pd.DataFrame({"doc_id": frame["doc_id"], "path": frame["path"], "own": [n if c >= LEAST_COSINE else None for n, c in best], "cosine": [c for _, c in best]})
 

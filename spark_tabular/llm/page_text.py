@@ -184,7 +184,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
+    for frame in filter(len, frames):
         texts = []
         for page, paths in zip(frame["html"], frame["paths"], strict=True):
             wanted = {tuple(json.loads(p)) for p in paths} if paths is not None else set()
