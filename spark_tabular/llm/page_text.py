@@ -166,7 +166,8 @@ def _partial_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for host, page in zip(frame["host"], frame["html"], strict=True):
             tree = page_tree(page or "")
             found[host] = merged(found[host], tree) if host in found else tree
-    yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
+    if found:
+        yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
 
 
 def _whole_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
