@@ -95,7 +95,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     before = F.lag("range").over(Window.orderBy("range"))  # one row per range
     last = F.max("range").over(Window.partitionBy(F.lit(0)))
     heads = firsts.select("doc_id", F.coalesce(before, last).alias("range"))
-    extra = held.drop("range").join(heads, "doc_id").select("doc_id", "row", "range", F.lit(True).alias("head"))
+    # There is one head a range, at most MOST_RANGES + 1, so texts need no shuffle to find them.
+    extra = held.drop("range").join(F.broadcast(heads), "doc_id").select("doc_id", "row", "range", F.lit(True).alias("head"))
     both = held.withColumn("head", F.lit(False)).unionByName(extra)
     order = Window.partitionBy("range").orderBy("head", "doc_id")
     single = both.withColumn("before", F.lag(F.struct("head", "doc_id")).over(order)).where(~F.col("before").eqNullSafe(F.struct("head", "doc_id")))
