@@ -4,18 +4,20 @@ A wrapper is a regular expression without alternatives over a page's elements:
 some are optional, some repeat, and text is a slot. It grows by aligning one
 page after another; what does not match becomes optional, and equal neighbours
 become one repeated group. Slots remember how much text they hold, so that a
-host's wrapper tells where its articles are and which texts never change.
-Wrappers are merged within each partition first, so a host with most of the
+host's wrapper tells which texts never change and where links are listed. With
+that, each page's main text is chosen by its own layout. Wrappers are merged within each partition first, so a host with most of the
 pages costs no more than one wrapper per task.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from spark_tabular.llm.tables import read_corpus, stored
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAME = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br img input".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that an opening tag of the same kind ends, as their end tags may be left out.
@@ -33,9 +35,23 @@ ASIDE_TAGS = set("head nav header footer aside form button dialog menu".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|nav(?:igation|bar)?|menu|breadcrumbs?|sidebar|widget|"
     r"header|footer|comments?|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search|copyright)(?:$|[\s_-])", re.I)
+# Such a name tells what stands beside an element's text, as in "with-sidebar".
+BESIDE_NAMES = re.compile(r"(?<!\S)(?:has|with|no)[_-]\S+", re.I)
 LEAST_PAGES_FIXED = 5
 
 
+def element_label(name: str, attributes: str) -> str:
+    """An element's kind: its tag, first class and what marks it as an aside.
+
+    Ids, further classes and classes with digits often differ on every page.
+    """
+    named = [(kind.lower(), next(filter(None, values), "")) for kind, *values in _NAME.findall(attributes)]
+    marks = [c for kind, value in named if kind == "class" for c in value.split() if not any(map(str.isdigit, c))][:1]
+    if aside := ASIDE_NAMES.search(BESIDE_NAMES.sub("", " ".join(value for _, value in named))):
+        marks.append(aside[0].strip(" \t\n\r\f_-").lower())
+    return ".".join([name, " ".join(marks)]) if marks else name
+
+
 def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: the elements around each, its text, and how much of it is linked."""
     path: list[str] = []
@@ -70,8 +86,7 @@ def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
         elif name not in VOID:
             if names and names[-1] == "p" or name in SELF_ENDING and names and names[-1] == name:
                 path.pop()
-            marks = " ".join(next(filter(None, m), "") for m in _NAME.findall(token[4] or ""))
-            path.append(f"{name}.{marks}" if marks else name)
+            path.append(element_label(name, token[4] or ""))
     parts.append(page[last:])
     if text := block():
         yield tuple(path), text, linked
@@ -86,8 +101,14 @@ def page_tree(page: str) -> dict:
             if not node["kids"] or node["kids"][-1]["label"] != label:
                 node["kids"].append({"label": label, "kids": []})
             node = node["kids"][-1]
-        node["kids"].append({"label": "#", "kids": [], "n": 1, "chars": len(text), "linked": min(linked, len(text)), "fixed": text[:200]})
-    return folded(root)
+        digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+        node["kids"].append({"label": "#", "kids": [], "n": 1, "chars": len(text), "linked": min(linked, len(text)), "fixed": digest})
+    return counted_once(folded(root))
+
+
+def counted_once(node: dict) -> dict:
+    """Let every slot count one page, however often it recurs there."""
+    return node | {"kids": [counted_once(k) for k in node["kids"]]} | ({"n": 1} if "n" in node else {})
 
 
 def merged(a: dict, b: dict, again: bool = False) -> dict:
@@ -128,36 +149,66 @@ def aligned(a: list[dict], b: list[dict]) -> list[dict]:
 
 def is_aside(label: str) -> bool:
     name, _, marks = label.partition(".")
-    return name in ASIDE_TAGS or bool(ASIDE_NAMES.search(marks))
-
-
-def article_paths(wrapper: dict) -> list[str]:
-    """The element paths whose text belongs to a host's articles."""
-    slots: dict[str, list[int]] = {}
+    # Classes of the whole page tell what it contains, such as a menu.
+    return name in ASIDE_TAGS or name not in ("html", "body") and bool(ASIDE_NAMES.search(marks))
+
+
+@lru_cache(100_000)
+def place(path: tuple[str, ...]) -> tuple[bool, bool, str]:
+    """Whether a path lies in an aside by its tags, or by tags or names, and which of article and main is around it."""
+    tags, around = [], ""
+    aside = False
+    for label in path:
+        name = label.partition(".")[0]
+        # A header inside an article holds its heading.
+        if not (around and name == "header"):
+            aside = aside or is_aside(label)
+            tags.append(name)
+        if name == "article" or name == "main" and not around:
+            around = name
+    return not ASIDE_TAGS.isdisjoint(tags), aside, around
+
+
+def slot_evidence(wrapper: dict) -> tuple[list[str], list[str]]:
+    """Element paths whose text is the same on all of a host's pages, and those whose text is mostly links."""
+    slots: dict[tuple[str, ...], list] = {}
 
     def walk(node: dict, path: tuple[str, ...]) -> None:
         for kid in node["kids"]:
             if kid["label"] != "#":
-                # A header inside an article holds its heading.
-                inside = any(p.partition(".")[0] in ("article", "main") for p in path)
-                if not is_aside(kid["label"]) or inside and kid["label"] == "header":
-                    walk(kid, (*path, kid["label"]))
-            elif kid["n"] < LEAST_PAGES_FIXED or not kid["fixed"] or any(p.partition(".")[0] == "article" for p in path):
-                own = slots.setdefault(json.dumps(path), [0, 0])
-                own[0] += kid["chars"]
-                own[1] += kid["linked"]
+                walk(kid, (*path, kid["label"]))
+            elif not place(path)[0]:
+                own = slots.setdefault(path, [True, 0, 0])
+                own[0] = own[0] and kid["n"] >= LEAST_PAGES_FIXED and bool(kid["fixed"])
+                own[1] += kid["chars"]
+                own[2] += kid["linked"]
 
     walk(wrapper, ())
-    for main in ("article", "main"):
-        if found := [p for p in slots if any(x.partition(".")[0] == main for x in json.loads(p))]:
-            return found
-    # Without such an element, the article is where most unlinked text is.
-    mass: dict[str, int] = {}
-    for path, (chars, linked) in slots.items():
-        parent = json.dumps(json.loads(path)[:-1])
-        mass[parent] = mass.get(parent, 0) + chars - 2 * linked
-    best = max(mass, key=mass.get, default="[]")
-    return [p for p, (chars, linked) in slots.items() if json.loads(p)[: len(json.loads(best))] == json.loads(best) and 2 * linked < chars]
+    return [json.dumps(p) for p, (fixed, _, _) in slots.items() if fixed], [json.dumps(p) for p, (_, chars, linked) in slots.items() if 2 * linked >= chars]
+
+
+def main_text(page: str, fixed: set[tuple[str, ...]], links: set[tuple[str, ...]]) -> str:
+    """A page's main text, one block to a line.
+
+    That is the text of its article or main element, unless more text stands
+    outside. Asides, lists of links and texts that never change are left out,
+    but not if they are most of what the page has.
+    """
+    def mass(blocks: list) -> int:
+        return sum(len(text) - min(linked, len(text)) for _, text, linked in blocks)
+
+    found = [b for b in text_blocks(page) if not place(b[0])[0]]
+    found = [b for b in found if not place(b[0])[1]] or found
+    around = {place(path)[2] for path, _, _ in found}
+    article = "article" if "article" in around else "main"
+    inside = [b for b in found if place(b[0])[2] == article and (article == "article" or b[0] not in fixed)]
+    running = [b for b in found if place(b[0])[2] == article or b[0] not in links or 2 * b[2] < len(b[1])]
+    changing = [b for b in running if b[0] not in fixed or place(b[0])[2] == "article"]
+    if inside and 2 * mass(inside) >= mass(changing):
+        chosen = inside
+    else:
+        chosen = changing if 2 * mass(changing) >= mass(running) else running
+    return "\n".join(text for _, text, _ in chosen)
 
 
 def _partial_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -175,21 +226,22 @@ def _whole_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
     wrapper = trees[0]
     for tree in trees[1:]:
         wrapper = merged(wrapper, tree)
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "paths": [article_paths(wrapper)], "wrapper": [json.dumps(wrapper)]})
+    fixed, links = slot_evidence(wrapper)
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "fixed": [fixed], "links": [links], "wrapper": [json.dumps(wrapper)]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each host, from all of its pages (``host``, ``html``): host, paths and wrapper."""
+    """A wrapper for each host, from all of its pages (``host``, ``html``): host, wrapper, and its paths of fixed texts and of links."""
     partial = pages.select("host", "html").mapInPandas(_partial_wrappers, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(_whole_wrapper, "host string, paths array<string>, wrapper string")
+    return partial.groupBy("host").applyInPandas(_whole_wrapper, "host string, fixed array<string>, links array<string>, wrapper string")
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in filter(len, frames):
-        texts = []
-        for page, paths in zip(frame["html"], frame["paths"], strict=True):
-            wanted = {tuple(json.loads(p)) for p in paths} if paths is not None else set()
-            texts.append("\n".join(text for path, text, _ in text_blocks(page or "") if path in wanted))
+        texts = [
+            main_text(page or "", *({tuple(json.loads(p)) for p in (paths if paths is not None else ())} for paths in evidence))
+            for page, *evidence in zip(frame["html"], frame["fixed"], frame["links"], strict=True)
+        ]
         yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
 
@@ -203,8 +255,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = stored(infer_wrappers(pages), "wrappers").select("host", "paths")
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "paths").mapInPandas(
+    wrappers = stored(infer_wrappers(pages), "wrappers").select("host", "fixed", "links")
+    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "fixed", "links").mapInPandas(
         _extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")
 
 

@@ -1,10 +1,12 @@
 """Corpus operators against brute force, exact round trips and held-out labels, on small rows with odd ones among them."""
 
 import hashlib
+import json
 import os
 import random
 import re
 import zlib
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from spark_tabular.llm.licenses import scan_licenses
 from spark_tabular.llm.mixing import mix_sources, mixed_documents
 from spark_tabular.llm.near_duplicates import near_duplicates
 from spark_tabular.llm.packing import best_fit, pack_documents
-from spark_tabular.llm.page_text import extract_text
+from spark_tabular.llm.page_text import extract_text, merged, page_tree
 from spark_tabular.llm.quality import judge_quality
 from spark_tabular.llm.repeated_passages import remove_repeated_passages
 from spark_tabular.llm.token_rollup import TokenRollup
@@ -188,6 +190,32 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert [found[i].text for i in (8, 9, 10)] == ["", "", "plain text"] and found[10].n_chars == 10
 
 
+def test_every_layout_of_a_host_keeps_its_text(spark):
+    # Made-up pages: one host with several layouts, unique ids, texts that begin alike, and copies.
+    start = "The same long beginning of every report. " * 8
+    bodies = [
+        *[f"<article><p>Article {i} tells a story</p></article>" for i in range(3)],
+        *[f"<div class=content><p>Content {i} tells a story</p></div>" for i in range(3)],
+        *[f"<div id='post-{i}' class='post-{i} post'><p>Post {i} tells a story</p></div>" for i in range(3)],
+        *[f"<div class=report><p>{start}{i}</p></div>" for i in range(6)],
+        *["<section><p>A copied page tells one story</p></section>"] * 6,
+        "<div class='layout with-sidebar'><p>Beside a bar</p></div>",
+        "<div class=story><p>" + "A long story. " * 20 + "</p></div><article><a href=/x>More</a></article>",
+    ]
+    want = [re.sub("<a .*?</a>|<[^>]*>", "", b).strip() for b in bodies]
+    for url in ("https://a.example/x", None):
+        rows = [(i, url, f"<body class='has-sidebar'><nav>Home</nav>{b}<div>All rights are ours</div></body>") for i, b in enumerate(bodies)]
+        found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert [w for i, w in enumerate(want) if w not in found[i]] == []
+        assert [i for i in range(15) if found[i] != want[i]] == []
+
+
+def test_wrappers_do_not_grow_with_unique_ids():
+    # Made-up pages.
+    trees = [page_tree(f"<div id='post-{i}' class='post-{i} post'><p>Text {i}</p></div>") for i in range(20)]
+    assert len(json.dumps(reduce(merged, trees))) < 2 * len(json.dumps(trees[0]))
+
+
 def test_licenses_come_from_the_nearest_directory(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "text"), (3, "a/b/LICENSE.md", "Licensed under the Apache License, Version 2.0."),
