@@ -7,7 +7,7 @@ overflow. Everything is built-in Spark SQL.
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from spark_tabular.llm.tables import read_corpus, stored
 
 BITS = 128
-RADIUS = 3
-BLOCKS = 5
+# Near copies share this part of their votes; the radius is the distance that such texts have on average.
+NEAR_LIKENESS = 0.95
+RADIUS = round(math.acos(NEAR_LIKENESS) / math.pi * BITS)
 DOCS_PER_RANGE = 2_000
 MOST_RANGES = 4_096
 FIELDS = 0x0000000100000001
@@ -58,24 +59,52 @@ def likeness(a: str, b: str) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * (3.141592653589793 / BITS)))
 
 
-def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of a query and a fingerprint that differ in at most ``radius`` bits.
 
     Both tables have a ``fingerprint`` column of distinct values. The bits are
-    dealt over ``blocks`` blocks; at most ``radius`` of them can differ, so some
-    ``blocks - radius`` blocks agree. There is one table per such choice, each
-    keyed by the blocks that must agree. Returns query, fingerprint and bits.
+    dealt over so many blocks that in one of them at most one bit differs.
+    Fingerprints are keyed by each block as it is, queries also by each block
+    with one bit turned. A pair counts in the first such block only. Returns
+    query, fingerprint and bits.
     """
+    blocks = radius // 2 + 1
     cuts = [round(i * BITS / blocks) for i in range(blocks + 1)]
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        bits = F.concat(*[F.lpad(F.conv(F.substring("fingerprint", 1 + 8 * i, 8), 16, 2), 32, "0") for i in range(BITS // 32)])
-        parts = [F.substring("bits", a + 1, b - a) for a, b in zip(cuts, cuts[1:], strict=False)]
-        tables = F.array(*[F.xxhash64(F.lit(n), *[parts[i] for i in chosen]) for n, chosen in enumerate(combinations(range(blocks), blocks - radius))])
-        return df.select(F.col("fingerprint").alias(name), bits.alias("bits")).select(name, F.explode(tables).alias("key"))
-
-    pairs = keyed(queries, "query").join(keyed(fingerprints, "fingerprint"), "key").select("query", "fingerprint").distinct()
-    return pairs.withColumn("bits", distance("query", "fingerprint")).where(F.col("bits") <= radius)
+    words = range(BITS // 32)
+
+    def turned(part: Column, size: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.concat(
+            F.substring(part, F.lit(1), i - 1), F.translate(F.substring(part, i, F.lit(1)), "01", "10"), F.substring(part, i + 1, F.lit(size))))
+
+    def keyed(df: DataFrame, name: str, probes: bool) -> DataFrame:
+        bits = F.concat(*[F.lpad(F.conv(F.substring("fingerprint", 1 + 8 * i, 8), 16, 2), 32, "0") for i in words])
+        df = df.select(*[_long("fingerprint", i).alias(f"{name}{i}") for i in words], bits.alias("bits"))
+
+        def block_keys(n: int) -> Column:
+            size = cuts[n + 1] - cuts[n]
+            part = F.substring("bits", cuts[n] + 1, size)
+            values = F.concat(F.array(part), turned(part, size)) if probes else F.array(part)
+            return F.transform(values, lambda v: F.struct(F.lit(n).alias("block"), F.xxhash64(F.lit(n), v).alias("key")))
+
+        return df.select(*[f"{name}{i}" for i in words], F.explode(F.concat(*map(block_keys, range(blocks)))).alias("at")).select(
+            *[f"{name}{i}" for i in words], F.col("at.key").alias(f"{name}_key"), *([F.col("at.block").alias("block")] if probes else []))
+
+    def differing(first: int, end: int) -> Column:
+        """Differing bits from one bit position to before another."""
+        counts = []
+        for i in words:
+            a, b = max(first, 32 * i), min(end, 32 * i + 32)
+            if a < b:
+                mask = (1 << 32 * i + 32 - a) - (1 << 32 * i + 32 - b)
+                counts.append(F.bit_count(F.col(f"q{i}").bitwiseXOR(F.col(f"f{i}")).bitwiseAND(F.lit(mask).cast("long"))))
+        return sum(counts[1:], counts[0])
+
+    near = (F.col("q_key") == F.col("f_key")) & (differing(0, BITS) <= radius)
+    for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+        near &= F.when(F.col("block") == n, differing(a, b) <= 1).when(F.col("block") > n, differing(a, b) > 1).otherwise(True)
+    pairs = keyed(queries, "q", True).join(keyed(fingerprints, "f", False), near)
+    query, found = (F.concat(*[F.lpad(F.lower(F.hex(f"{name}{i}")), 8, "0") for i in words]) for name in "qf")
+    return pairs.select(query.alias("query"), found.alias("fingerprint"), differing(0, BITS).alias("bits"))
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

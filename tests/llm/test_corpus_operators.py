@@ -112,6 +112,28 @@ def test_all_fingerprints_within_the_radius_are_found(spark):
     assert prints.select(distance("fingerprint", "fingerprint").alias("d")).agg(F.max("d")).first()[0] == 0
 
 
+def test_copies_with_a_changed_word_are_near(spark):
+    # Invented words; every second text is the one before it with one word changed.
+    draw = random.Random(4)
+    rows = []
+    for i in range(60):
+        words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(250)]
+        rows.append((100 * i, " ".join(words)))
+        words[draw.randrange(250)] = "changed"
+        rows.append((100 * i + 1, " ".join(words)))
+    found = fingerprint_documents(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id % 100 = 0").collect()
+    assert np.mean([r.near_documents == 1 for r in found]) > 0.95
+
+
+def test_pairs_at_every_distance_are_found_once(spark):
+    draw = random.Random(6)
+    start = [draw.getrandbits(128) for _ in range(12)]
+    values = sorted({v ^ sum(1 << b for b in draw.sample(range(128), n)) for v in start for n in range(0, 20)})
+    prints = spark.createDataFrame([(f"{v:032x}",) for v in values], "fingerprint string")
+    found = sorted(tuple(r) for r in within_radius(prints, prints).collect())
+    assert found == [(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in values for b in values if (a ^ b).bit_count() <= 13]
+
+
 def test_packing_keeps_every_token_once(docs, texts, tokenizer):
     own, pieces = Tokenizer.from_file(tokenizer), {}
     for r in pack_documents(docs, tokenizer, capacity=512).collect():
