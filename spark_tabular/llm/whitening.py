@@ -14,6 +14,7 @@ from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
@@ -113,8 +114,9 @@ def whiten(vectors: DataFrame, components: int = 8) -> Whitening | None:
         placed = numbered.map(lambda b: ((b[1] // across, b[1] % across), _dense(_centred(b[0][1], sums, n), rows)))
         return BlockMatrix(placed, rows, width, math.ceil(blocks / across) * rows, across * width)
 
-    column = matrix(1)
+    column = matrix(1).persist(StorageLevel.MEMORY_AND_DISK)
     scatter = _block_product(column.transpose(), column, blocks).toLocalMatrix().toArray()
+    column._java_matrix_wrapper._java_model.blocks().unpersist(False)
     values, directions = np.linalg.eigh((scatter + scatter.T) / (2 * n))
     chosen = [i for i in np.argsort(-values, kind="stable")[:components] if values[i] > NEGLIGIBLE * max(values[-1], NEGLIGIBLE)]
     scaled = directions[:, chosen] / np.sqrt(values[chosen])
