@@ -27,6 +27,13 @@ LIST_PATTERN = (
 )
 # The content of each quoted element (group 2), whichever quote opened it.
 _ELEMENT = r"""(['"])((?:(?!\1)[^\\]|\\.)*+)\1"""
+# An escape sequence, or the text up to the next one. Half a surrogate pair is no character, so its backslash stays.
+_ESCAPES = (
+    r"\\(?:u(?![dD][89a-fA-F])[0-9a-fA-F]{4}|u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+    r"|U(?!0000[dD][89a-fA-F])(?:000[0-9a-fA-F]|0010)[0-9a-fA-F]{4}|x[0-9a-fA-F]{2}|[0-7]{1,3}|[\s\S])|[^\\]+"
+)
+# Letters after a backslash and what they stand for.
+SIMPLE_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "a": "\a", "b": "\b", "f": "\f", "v": "\v", "\n": "", "'": "'", '"': '"', "\\": "\\", "/": "/"}
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -149,12 +156,37 @@ def is_list_literal(c: Column | str) -> Column:
     return _col(c).rlike(LIST_PATTERN)
 
 
+def unescape(c: Column | str) -> Column:
+    r"""The text that the inside of a quoted string literal stands for.
+
+    Decodes \n, \t and the like, \xhh, \uhhhh (surrogate pairs as one
+    character), \Uhhhhhhhh and octal escapes. An escaped line end is left out; a
+    backslash before any other character stays.
+    """
+    def hexadecimal(x: Column) -> Column:
+        return F.regexp_replace(x, r"\\[uUx]", "")
+
+    def decoded(x: Column) -> Column:
+        simple = F.create_map(*[F.lit(v) for pair in SIMPLE_ESCAPES.items() for v in pair])
+        return (
+            F.when(~x.startswith("\\"), x)
+            .when(x.rlike(r"^\\u[0-9a-fA-F]"), F.decode(F.unhex(hexadecimal(x)), "UTF-16BE"))
+            .when(x.rlike(r"^\\U[0-9a-fA-F]"), F.decode(F.unhex(hexadecimal(x)), "UTF-32"))
+            .when(x.rlike(r"^\\x[0-9a-fA-F]"), F.decode(F.unhex(F.lpad(hexadecimal(x), 4, "0")), "UTF-16BE"))
+            .when(x.rlike(r"^\\[0-7]"), F.decode(F.unhex(F.lpad(F.conv(F.substring(x, 2, 3), 8, 16), 4, "0")), "UTF-16BE"))
+            .otherwise(F.coalesce(F.element_at(simple, F.substring(x, 2, 1)), x))
+        )
+
+    c = _col(c)
+    pieces = F.transform(F.regexp_extract_all(c, F.lit(_ESCAPES), F.lit(0)), decoded)
+    return F.when(c.contains("\\"), F.array_join(pieces, "")).otherwise(c)
+
+
 def list_elements(c: Column | str) -> Column:
-    """The elements of a list-literal text as an array; null if not one."""
+    """The elements of a list-literal text as an array, escapes decoded; null if not one."""
     c = _col(c)
     raw = F.regexp_extract_all(c, F.lit(_ELEMENT), F.lit(2))
-    unescaped = F.transform(raw, lambda x: F.regexp_replace(x, r"\\(.)", "$1"))
-    return F.when(is_list_literal(c), unescaped)
+    return F.when(is_list_literal(c), F.transform(raw, unescape))
 
 
 def list_length(c: Column | str) -> Column:

@@ -64,9 +64,16 @@ def flag_expr(c: str) -> Column:
     return F.when(F.col(c) == TRUE, F.lit(1)).when(F.col(c) == FALSE, F.lit(0))
 
 
-def one_hot_categories(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct present values: each becomes a column, so there are as many as a table can be wide."""
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+def one_hot_categories(df: DataFrame, col: str, most: int = 1000) -> list[str]:
+    """Sorted distinct present values, each to become a column.
+
+    More than ``most`` are an error, found without fetching them all: such a
+    column needs a ``CategoryDictionary``.
+    """
+    found = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"{col} has more than {most} categories; encode it with a CategoryDictionary")
+    return sorted(found)
 
 
 def one_hot_exprs(col: str, categories: Sequence[str], prefix: str | None = None) -> list[Column]:

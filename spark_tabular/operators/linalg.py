@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spark_tabular.operators.stats import moments
 
@@ -119,22 +120,34 @@ class PCAModel:
     def k(self) -> int:
         return len(self.eigenvalues)
 
-    def component_exprs(self, prefix: str = "pc") -> list[Column]:
-        """pc1..pck as dot products of the scaled row with the loadings."""
-        v = np.asarray(self.vectors)
-        out = []
-        for j in range(self.k):
-            expr = F.lit(0.0)
-            for i, c in enumerate(self.columns):
-                if self.scales[i] == 0 or v[i, j] == 0:
-                    continue
-                z = (F.col(c).cast("double") - F.lit(self.means[i])) / F.lit(self.scales[i])
-                expr = expr + F.lit(float(v[i, j])) * z
-            out.append(expr.alias(f"{prefix}{j + 1}"))
-        return out
-
     def transform(self, df: DataFrame, keep: Sequence[str] = (), prefix: str = "pc") -> DataFrame:
-        return df.select(*keep, *self.component_exprs(prefix))
+        """keep... + pc1..pck: the scaled rows times the loadings, a block of rows at a time.
+
+        A row with a missing value in a column that has a share in the components
+        gets null components.
+        """
+        scales, loadings = np.asarray(self.scales, dtype=float), np.asarray(self.vectors, dtype=float)
+        used = (scales != 0) & (loadings != 0).any(axis=1)
+        columns = [c for c, u in zip(self.columns, used) if u]
+        weights = loadings[used] / scales[used][:, None]
+        means = np.asarray(self.means, dtype=float)[used]
+        kept, names = len(keep), [f"{prefix}{j + 1}" for j in range(self.k)]
+
+        def project(batches):
+            import pyarrow as pa
+
+            for b in batches:
+                x = np.empty((b.num_rows, len(columns)))
+                for i in range(len(columns)):
+                    x[:, i] = b.column(kept + i).to_numpy(zero_copy_only=False)
+                pcs = (x - means) @ weights
+                missing = np.isnan(x).any(axis=1)
+                yield pa.RecordBatch.from_arrays(
+                    [*b.columns[:kept], *(pa.array(pcs[:, j], mask=missing) for j in range(len(names)))], names=[*b.schema.names[:kept], *names])
+
+        rows = df.select(*keep, *[F.col(c).cast("double").alias(f"__x{i}") for i, c in enumerate(columns)])
+        schema = T.StructType([*rows.schema.fields[:kept], *(T.StructField(n, T.DoubleType()) for n in names)])
+        return rows.mapInArrow(project, schema)
 
     def loadings(self, spark) -> DataFrame:
         v = np.asarray(self.vectors)

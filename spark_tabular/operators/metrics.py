@@ -1,18 +1,19 @@
 """Evaluation metrics over scored tables.
 
 Each metric is an aggregate over the evaluation rows; only counts and sums
-reach the driver. The exact ROC area uses MLlib's sort-based computation
-(scores grouped, range-sorted and accumulated per partition, ties counted
-one half); the approximate one uses a fixed histogram of bounded size and
-checks its own error bound.
+reach the driver. Exact ROC areas, of all rows or of each group at once, come
+from one distributed sort of the distinct scores (ties counted one half); the
+approximate one uses a fixed histogram of bounded size and checks its own error
+bound.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +55,65 @@ def hard_auc(c: dict[str, int]) -> float | None:
     return (c["tp"] / pos + c["tn"] / neg) / 2.0
 
 
+def _ranked_parts(threshold: float):
+    """Per task and group: counts, hard-prediction counts, and pairs ranked right within the task.
+
+    Rows are distinct (group, score) with their label counts, sorted. A pair is
+    a positive with a negative of a lower score; equal scores count one half.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[object, np.ndarray] = {}
+        kind = None
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            score, pos, neg = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            codes = batch.column(0).dictionary_encode()
+            for code, group in enumerate(codes.dictionary.to_pylist()):
+                mine = codes.indices.to_numpy() == code
+                s, p, n = score[mine], pos[mine], neg[mine]
+                held = sums.setdefault(group, np.zeros(5))
+                below = held[1] + np.cumsum(n) - n
+                held += [p.sum(), n.sum(), p[s > threshold].sum(), n[s > threshold].sum(), (p * (below + n / 2.0)).sum()]
+        if kind is not None:
+            columns = np.array(list(sums.values())).T
+            yield pa.record_batch([pa.array([i for i in sums], kind), pa.array([TaskContext.get().partitionId()] * len(sums), pa.int32()), *map(pa.array, columns)],
+                                  names=["group", "part", "pos", "neg", "hard_pos", "hard_neg", "pairs"])
+    return run
+
+
+def grouped_auc(df: DataFrame, label: str, score: str, group: str, threshold: float = 0.5) -> list[dict]:
+    """Per group value, in order: n, exact ROC area, and that of the predictions score > threshold.
+
+    One scan and one sort serve all groups: equal scores of a group become one
+    row, rows are sorted by (group, score) over all tasks, and each task ranks
+    the pairs that it holds. The positives of a task also outrank all negatives
+    of its group in earlier tasks, which follows from the tasks' counts. An area
+    is None when its group lacks a class. Rows without a group, a 0/1 label or a
+    score (null or NaN) count in no group.
+    """
+    y, s = F.col(label), F.col(score).cast("double")
+    rows = df.select(F.col(group).alias("group"), s.alias("score"), y.alias("y")).where(
+        F.col("group").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score") & F.col("y").isin(0, 1))
+    ties = rows.groupBy("group", "score").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
+    ranked = ties.repartitionByRange("group", "score").sortWithinPartitions("group", "score")
+    kind = ranked.schema["group"].dataType.simpleString()
+    sums = "pos double, neg double, hard_pos double, hard_neg double, pairs double"
+    found: dict[object, np.ndarray] = {}
+    # There is one row for each task and each further group that it holds.
+    for r in ranked.mapInArrow(_ranked_parts(threshold), f"group {kind}, part int, {sums}").orderBy("group", "part").collect():
+        held = found.setdefault(r["group"], np.zeros(5))
+        held += [r["pos"], r["neg"], r["hard_pos"], r["hard_neg"], r["pairs"] + r["pos"] * held[1]]
+    out = []
+    for value, (pos, neg, hard_pos, hard_neg, pairs) in found.items():
+        hard = {"tp": int(hard_pos), "fn": int(pos - hard_pos), "fp": int(hard_neg), "tn": int(neg - hard_neg)}
+        out.append({"group": value, "n": int(pos + neg), "auc": float(pairs / (pos * neg)) if pos and neg else None, "auc_hard": hard_auc(hard)})
+    return out
+
+
 def exact_auc(df: DataFrame, label: str, score: str) -> float | None:
     """Exact ROC area with ties counted one half; None when one class is absent."""
-    counts = df.agg(F.count(F.when(F.col(label) == 1, 1)).alias("p"),
-                    F.count(F.when(F.col(label) == 0, 1)).alias("q")).first()
-    if counts["p"] == 0 or counts["q"] == 0:
-        return None
-    ev = BinaryClassificationEvaluator(rawPredictionCol="__score", labelCol="__label",
-                                       metricName="areaUnderROC", numBins=0)
-    return float(ev.evaluate(df.select(F.col(score).cast("double").alias("__score"),
-                                       F.col(label).cast("double").alias("__label"))))
+    found = grouped_auc(df.select(label, score, F.lit(0).alias("all_rows")), label, score, "all_rows")
+    return found[0]["auc"] if found else None
 
 
 def roc_auc(df: DataFrame, label: str, score: str, threshold: float = 0.5) -> DataFrame:
@@ -130,25 +180,6 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
         rows, "label string, precision double, recall double, f1 double, support bigint")
 
 
-def grouped_auc(df: DataFrame, label: str, score: str, group: str, threshold: float | None = 0.5) -> list[dict]:
-    """Per group value: n, exact auc and (with a threshold) the hard-prediction auc."""
-    y, s = F.col(label), F.col(score)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if threshold is not None:
-        h = s > F.lit(threshold)
-        aggs += [F.count(F.when((y == 1) & h, 1)).alias("tp"), F.count(F.when((y == 0) & h, 1)).alias("fp"),
-                 F.count(F.when((y == 1) & ~h, 1)).alias("fn"), F.count(F.when((y == 0) & ~h, 1)).alias("tn")]
-    groups = df.groupBy(group).agg(*aggs).orderBy(group).collect()
-    out = []
-    for g in groups:
-        part = df.where(F.col(group) == g[group])
-        rec = {"group": g[group], "n": g["n"], "auc": exact_auc(part, label, score)}
-        if threshold is not None:
-            rec["auc_hard"] = hard_auc({k: g[k] for k in ("tp", "fp", "fn", "tn")})
-        out.append(rec)
-    return out
-
-
 def summarize(scores: Sequence[float | None]) -> tuple[float | None, float | None]:
     """Mean and population deviation of the present scores."""
     vals = np.array([s for s in scores if s is not None], dtype=float)

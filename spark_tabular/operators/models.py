@@ -5,13 +5,13 @@
   fixed-step iteration (or the normal equations) runs on that small matrix
   and gives the same iterate as the row-wise form.
 * Logistic descent has no such summary: every step needs a pass. The design
-  matrix is cut into NumPy blocks once, persisted and checkpointed to the
-  shared checkpoint folder (so a lost executor re-reads blocks instead of
-  replaying the preparation); each step sends the current weights to the
-  blocks and sums d + 2 numbers per model back with a tree reduction.
-  Several models (one per cross-validation fold) share each pass.
+  matrix is packed into NumPy blocks where its rows lie, persisted and
+  checkpointed to the shared checkpoint folder (so a lost executor re-reads
+  blocks instead of replaying the preparation); each step sends the current
+  weights to the blocks and sums d + 2 numbers per model back with a tree
+  reduction. Several models (one per cross-validation fold) share each pass.
 * The converged comparison models (L2-penalised and plain maximum
-  likelihood) use Newton steps over the same blocks.
+  likelihood) use Newton steps with a line search over the same blocks.
 """
 
 from __future__ import annotations
@@ -132,8 +132,11 @@ class LeastSquares:
 class DesignBlocks:
     """The rows of (features, label, group) as persisted NumPy blocks.
 
-    Columns must be complete; ``group`` (an integer column such as a fold
-    number) is optional.
+    Rows are packed into blocks in the tasks that read them: nothing is
+    shuffled or counted beforehand. Where the whole design would fill only a
+    few blocks, tasks are merged, so that a step starts no more tasks than it
+    needs. Columns must be complete; ``group`` (an integer column such as a
+    fold number) is optional.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, group: str | None = None,
@@ -144,41 +147,78 @@ class DesignBlocks:
         sel = df.select(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(self.features)],
                         F.col(label).cast("double").alias("y"),
                         (F.col(group).cast("double") if group else F.lit(0.0)).alias("g"))
-        self.n = sel.count()
-        if self.n == 0:
-            raise ValueError("no training rows")
-        width = (self.d + 2) * 8
-        target = max(2, math.ceil(self.n * width / block_bytes))
-        if sel.rdd.getNumPartitions() != target:
-            sel = sel.repartition(target)
         cols = self.d + 2
+        most = max(1, block_bytes // (8 * cols))
 
         def pack(batches):
             import pyarrow as pa
 
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                m = np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(cols)])
+            def packed(rows):
                 buf = io.BytesIO()
-                np.save(buf, m, allow_pickle=False)
-                yield pa.RecordBatch.from_pydict({"blk": [buf.getvalue()]}, schema=pa.schema([("blk", pa.binary())]))
+                np.save(buf, np.concatenate(rows), allow_pickle=False)
+                return pa.RecordBatch.from_pydict({"blk": [buf.getvalue()]}, schema=pa.schema([("blk", pa.binary())]))
 
-        def unpack(row):
-            return np.load(io.BytesIO(row.blk), allow_pickle=False)
-
-        blocks = sel.mapInArrow(pack, "blk binary").rdd.map(unpack)
+            held, size = [], 0
+            for b in batches:
+                if size and size + b.num_rows > most:
+                    yield packed(held)
+                    held, size = [], 0
+                if b.num_rows:
+                    held.append(np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(cols)]))
+                    size += b.num_rows
+            if held:
+                yield packed(held)
+
+        def stacked(blocks):
+            """Neighbouring small blocks of a task as one."""
+            held, size = [], 0
+            for m in blocks:
+                if size and size + len(m) > most:
+                    yield np.concatenate(held)
+                    held, size = [], 0
+                held.append(m)
+                size += len(m)
+            if held:
+                yield np.concatenate(held)
+
+        packed = sel.mapInArrow(pack, "blk binary").rdd.map(lambda row: np.load(io.BytesIO(row.blk), allow_pickle=False))
+        packed.persist(StorageLevel.MEMORY_AND_DISK)
+        self.n = packed.map(len).sum()
+        if self.n == 0:
+            packed.unpersist()
+            raise ValueError("no training rows")
+        blocks = packed.coalesce(min(packed.getNumPartitions(), math.ceil(self.n / most))).mapPartitions(stacked)
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if checkpoint:
             checkpoint_root(spark)
             blocks.checkpoint()
-        blocks.count()
+        self.count = blocks.count()
+        packed.unpersist()
         self.blocks = blocks
 
     def reduce(self, fn):
         """Sum of ``fn(block)`` over all blocks (NumPy arrays), tree-combined."""
         return self.blocks.map(fn).treeReduce(np.add, depth=2)
 
+    def iterate(self, step, state, steps: int):
+        """``state`` after ``steps`` rounds of ``state = step(reduce, state)``.
+
+        ``reduce`` sums a function over all blocks. Several blocks exchange their
+        sums in a job for each round. A single block has nothing to exchange:
+        all rounds run in the task that holds it.
+        """
+        if self.count == 1:
+            def run(block):
+                found = state
+                for _ in range(steps):
+                    found = step(lambda fn: fn(block), found)
+                return found
+
+            return self.blocks.map(run).first()
+        for _ in range(steps):
+            state = step(self.reduce, state)
+        return state
+
     def release(self) -> None:
         self.blocks.unpersist()
 
@@ -211,17 +251,17 @@ class LogisticGD:
     def fit_blocks(self, blocks: DesignBlocks, models: int = 1, masked: bool = False) -> list[LinearModel]:
         """``models`` fits at once; with ``masked``, model k skips rows of group k."""
         d, rate, bound = blocks.d, self.rate, self.bound
-        w = np.zeros((models, d))
-        b = np.zeros(models)
-        for _ in range(self.steps):
-            ww, bb = w, b
-            s = blocks.reduce(lambda m, ww=ww, bb=bb: _logistic_gradient(m, ww, bb, d, masked, bound))
+
+        def step(reduce, state):
+            w, b = state
+            s = reduce(lambda m: _logistic_gradient(m, w, b, d, masked, bound))
             gw = s[: models * d].reshape(models, d)
             gb = s[models * d: models * d + models]
             cnt = s[models * d + models:]
             cnt = np.where(cnt > 0, cnt, 1.0)
-            w = w - rate * gw / cnt[:, None]
-            b = b - rate * gb / cnt
+            return w - rate * gw / cnt[:, None], b - rate * gb / cnt
+
+        w, b = blocks.iterate(step, (np.zeros((models, d)), np.zeros(models)), self.steps)
         return [LinearModel(blocks.features, [float(x) for x in w[k]], float(b[k])) for k in range(models)]
 
     def fit(self, df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -233,22 +273,27 @@ class LogisticGD:
 
 
 def _newton_terms(m: np.ndarray, theta: np.ndarray, d: int):
+    """Gradient, Hessian and value of the summed log losses, and the rows not on their class's side."""
     x = np.column_stack([m[:, :d], np.ones(len(m))])
     y = m[:, d]
     z = x @ theta
-    p = 1.0 / (1.0 + np.exp(-z))
+    p = np.exp(-np.logaddexp(0.0, -z))
     grad = x.T @ (p - y)
     h = (x * (p * (1 - p))[:, None]).T @ x
-    # log-likelihood, computed stably
-    ll = -np.sum(np.logaddexp(0.0, -z) * y + np.logaddexp(0.0, z) * (1 - y))
-    return np.concatenate([grad, h.ravel(), [ll]])
+    loss = np.sum(np.logaddexp(0.0, np.where(y == 1, -z, z)))
+    unsettled = np.sum(np.where(y == 1, z, -z) <= 0)
+    return np.concatenate([grad, h.ravel(), [loss, unsettled]])
 
 
 class LogisticNewton:
     """Converged logistic regression: sum of log losses + ||w||^2 / (2C).
 
-    ``C=None`` means no penalty (maximum likelihood); then separable classes,
-    which have no optimum, raise an error. The intercept is never penalised.
+    Newton steps, each halved until it lowers the objective enough, so that the
+    fit can't overshoot. Every trial is one pass, which also gives the next
+    step's gradient and Hessian. ``C=None`` means no penalty (maximum
+    likelihood); then classes that a plane separates have no optimum, and
+    collinear features no unique one: both raise an error that says which. The
+    intercept is never penalised.
     """
 
     def __init__(self, C: float | None = 1.0, max_iter: int = 100, tol: float = 1e-10):
@@ -256,29 +301,41 @@ class LogisticNewton:
 
     def fit_blocks(self, blocks: DesignBlocks) -> LinearModel:
         d = blocks.d
-        theta = np.zeros(d + 1)
         pen = np.zeros(d + 1)
         if self.C is not None:
             pen[:d] = 1.0 / self.C
-        converged = False
-        for _ in range(self.max_iter):
-            th = theta
-            s = blocks.reduce(lambda m, th=th: _newton_terms(m, th, d))
-            grad = s[: d + 1] + pen * theta
+
+        def terms(theta):
+            s = blocks.reduce(lambda m: _newton_terms(m, theta, d))
             h = s[d + 1: d + 1 + (d + 1) ** 2].reshape(d + 1, d + 1) + np.diag(pen)
+            return s[-2] + 0.5 * pen @ theta**2, s[: d + 1] + pen * theta, h, s[-1]
+
+        theta = np.zeros(d + 1)
+        value, grad, h, _ = terms(theta)
+        if np.linalg.matrix_rank(h) <= d:
+            raise ArithmeticError("features are collinear: the logistic fit has no unique optimum")
+        for _ in range(self.max_iter):
             try:
                 step = np.linalg.solve(h, grad)
             except np.linalg.LinAlgError:
                 break
-            theta = theta - step
-            if not np.all(np.isfinite(theta)) or (self.C is None and np.max(np.abs(theta)) > 1e6):
-                break
             if np.max(np.abs(step)) < self.tol * max(1.0, np.max(np.abs(theta))):
-                converged = True
-                break
-        if not converged:
-            raise ArithmeticError("logistic fit did not converge: the classes look separable, so no optimum exists")
-        return LinearModel(blocks.features, [float(x) for x in theta[:d]], float(theta[d]))
+                theta = theta - step
+                return LinearModel(blocks.features, [float(x) for x in theta[:d]], float(theta[d]))
+            size = 1.0
+            while True:
+                tried = theta - size * step
+                found = terms(tried)
+                # Close to the optimum, the gain drowns in rounding: a full step is right there.
+                if found[0] <= value - 1e-4 * size * (grad @ step) or grad @ step <= 1e-12 * max(1.0, abs(value)):
+                    break
+                size /= 2.0
+                if size < 1e-12:
+                    raise ArithmeticError("logistic fit did not converge: no step lowers the loss")
+            theta, (value, grad, h, unsettled) = tried, found
+            if self.C is None and unsettled == 0:
+                raise ArithmeticError("the classes are separable, so no optimum exists")
+        raise ArithmeticError(f"logistic fit did not converge in {self.max_iter} steps: the classes may be separable but for ties")
 
     def fit(self, df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
         blocks = DesignBlocks(df, features, label)

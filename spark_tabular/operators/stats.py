@@ -3,24 +3,29 @@
 All statistics ignore missing cells (null, or NaN in double columns) and count
 repeated rows each time. Only per-column results reach the driver.
 
-Exact medians do not hold every distinct value in one buffer. A first pass
-brackets each column's middle ranks between two approximate quantiles; a
-second pass counts the values below the bracket and groups the values inside
-it, so the exact middle values are picked from a set whose size is bounded by
-the sketch's rank error, not by the table. If a bracket is still too wide, it
-is narrowed with another sketch pass over the bracket alone.
+Exact medians are selected by counting: all columns share wide passes that count
+the values in a range around each column's middle, until the range is down to a
+bounded number of values. No pass unpivots the table or sorts a column.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_tabular.operators.frame import double_columns, to_long
 
+# The block functions below run on executors; ship them by value so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def present(df: DataFrame, c: str) -> F.Column:
     """Column ``c`` as double with NaN turned into null."""
@@ -33,172 +38,186 @@ def shape(df: DataFrame) -> tuple[int, int]:
     return df.count(), len(df.columns)
 
 
+def _merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Moments of two sets of rows taken together; rows: n, mean, squared deviations, min, max."""
+    n = a[0] + b[0]
+    share = b[0] / np.maximum(n, 1)
+    delta = b[1] - a[1]
+    return np.stack([n, a[1] + delta * share, a[2] + b[2] + delta**2 * a[0] * share, np.fmin(a[3], b[3]), np.fmax(a[4], b[4])])
+
+
+def _column_moments(x: np.ndarray) -> np.ndarray:
+    """Moments of each row of ``x``, a column of the table; NaN counts as missing."""
+    held = ~np.isnan(x)
+    n = np.maximum(held.sum(axis=1), 1)
+    mean = np.where(held, x, 0.0).sum(axis=1) / n
+    apart = np.where(held, x - mean[:, None], 0.0)
+    rest = apart.sum(axis=1)  # what rounding left of the mean
+    squares = (apart**2).sum(axis=1) - rest**2 / n
+    return np.stack([held.sum(axis=1), mean + rest / n, squares, np.fmin.reduce(x, axis=1), np.fmax.reduce(x, axis=1)])
+
+
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | None]]:
     """Per column in one pass: n, mean, sample and population deviation, min, max.
 
-    Values are projected once (NaN turned into null) and each column keeps a
-    single central-moment buffer; the sample deviation is derived from the
-    population one.
+    Each task folds its rows, a block at a time, into one small array of moments
+    around the mean; the arrays are merged as a tree.
     """
+    cols = list(cols)
     if not cols:
         return {}
-    values = df.select(*[present(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i, _ in enumerate(cols):
-        x = F.col(f"v{i}")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_pop(x).alias(f"sdp{i}"),
-                 F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-    row = values.agg(*aggs).first()
+    def partial(batches):
+        import pyarrow as pa
+
+        total = None
+        for b in batches:
+            if b.num_rows:
+                found = _column_moments(np.stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(b.num_columns)]))
+                total = found if total is None else _merged(total, found)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"moments": pa.array([total.ravel()], pa.list_(pa.float64()))})
+
+    values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
+    parts = values.mapInArrow(partial, "moments array<double>").rdd.map(lambda r: np.array(r["moments"]).reshape(5, -1))
+    empty = np.zeros((5, len(cols)))
+    empty[3:] = np.nan
     out = {}
-    for i, c in enumerate(cols):
-        n, sdp = row[f"n{i}"], row[f"sdp{i}"]
+    for c, (n, mean, squares, low, high) in zip(cols, parts.treeAggregate(empty, _merged, _merged).T.tolist()):
+        if low == high:
+            mean, squares = low, 0.0  # not the rounding error of a sum
         out[c] = {
-            "n": n,
-            "mean": row[f"mean{i}"],
-            "std": sdp * math.sqrt(n / (n - 1)) if n >= 2 and sdp is not None else None,
-            "std_pop": sdp,
-            "min": row[f"min{i}"],
-            "max": row[f"max{i}"],
+            "n": int(n),
+            "mean": mean if n else None,
+            "std": math.sqrt(squares / (n - 1)) if n >= 2 else None,
+            "std_pop": math.sqrt(squares / n) if n else None,
+            "min": low if n else None,
+            "max": high if n else None,
         }
     return out
 
 
-def _middle_ranks(n: int) -> tuple[int, int]:
-    return (n - 1) // 2, n // 2
+@dataclass
+class _Search:
+    """Where one column's middle ranks ``first`` and ``last`` (from 0) are looked for.
 
+    ``low`` and ``high`` are values of the column, or infinite where a side is open.
+    """
 
-def exact_medians(
-    df: DataFrame,
-    cols: Sequence[str],
-    accuracy: int = 10000,
-    max_bracket: int = 200000,
-    max_passes: int = 6,
-) -> dict[str, float | None]:
+    n: int
+    low: float = -math.inf
+    high: float = math.inf
+
+    @property
+    def ranks(self) -> tuple[int, int]:
+        return (self.n - 1) // 2, self.n // 2
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, most: int = 10000) -> dict[str, float | None]:
     """Exact median of each column; an even count averages the middle two.
 
-    Two jobs in the usual case: a sketch pass (counts and a bracket of
-    approximate quantiles around the middle) and a selection pass. When the
-    table is so large that a bracket could hold more than ``max_bracket``
-    values, brackets are first narrowed by re-sketching only their contents.
-    A column with no present value gets None.
+    A sketch gives every column a range around its middle. Ends that are equal are
+    the median, as in most columns with repeated values. For the others one wide
+    pass counts the values below, on and between the ends. A range with more than
+    ``most`` values between its ends is narrowed by a sketch of its own and
+    counted again; the values of a smaller one are fetched. All columns share
+    each pass, and each narrowing leaves about four values in ``accuracy``. A
+    column with no present value gets None.
     """
     cols = list(cols)
     if not cols:
         return {}
-    values = df.select(*[present(df, c).alias(c) for c in cols])
-    half = 2.0 / accuracy
-    first = values.agg(
-        *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)],
-        *[F.percentile_approx(c, [max(0.0, 0.5 - half), min(1.0, 0.5 + half)], accuracy).alias(f"q{i}")
-          for i, c in enumerate(cols)],
+    values = df.select(*[present(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    row = values.agg(
+        *[F.count(f"v{i}").alias(f"n{i}") for i in range(len(cols))],
+        *[_around(F.col(f"v{i}"), 0.5, 0.5, accuracy).alias(f"q{i}") for i in range(len(cols))],
     ).first()
-    n = {c: first[f"n{i}"] for i, c in enumerate(cols)}
-    bracket = {c: tuple(first[f"q{i}"]) for i, c in enumerate(cols) if n[c]}
-    result: dict[str, float | None] = {c: None for c in cols}
-    pending = [c for c in cols if n[c]]
-    large = [c for c in pending if 4.0 * n[c] / accuracy > max_bracket]
-    for _ in range(max_passes):
-        if not large:
-            break
-        below, inside = _bracket_counts(values, large, bracket)
-        wide = [c for c in large if inside[c] > max_bracket]
-        if wide:
-            _narrow(values, wide, bracket, below, inside, n, accuracy)
-        large = wide
-    found, missed = _select_ranks(values, pending, bracket, n)
-    result.update(found)
-    if missed:
-        # A sketch missed the middle (it should not): select over the whole range.
-        for c in missed:
-            bracket[c] = (-math.inf, math.inf)
-        result.update(_select_ranks(values, missed, bracket, n)[0])
-    return result
-
-
-def _in_bracket(c: str, lo: float, hi: float) -> F.Column:
-    cond = F.col(c).isNotNull()
-    if math.isfinite(lo):
-        cond = cond & (F.col(c) >= F.lit(lo))
-    if math.isfinite(hi):
-        cond = cond & (F.col(c) <= F.lit(hi))
-    return cond
-
-
-def _bracket_counts(values: DataFrame, cols, bracket):
+    searches = {i: _Search(row[f"n{i}"], *row[f"q{i}"]) for i in range(len(cols)) if row[f"n{i}"]}
+    found: dict[int, float] = {}
+    while True:
+        # The sketch errs by half the margin at most, so all values between equal ends are equal.
+        found |= {i: s.low for i, s in searches.items() if s.low == s.high}
+        searches = {i: s for i, s in searches.items() if i not in found}
+        if not searches:
+            return {c: found.get(i) for i, c in enumerate(cols)}
+        fetched, narrowed = {}, {}
+        for i, counts in _range_counts(values, searches).items():
+            search = searches[i]
+            picked = [_on_end(search, counts, r) for r in search.ranks]
+            if None not in picked:
+                found[i] = sum(picked) / 2.0
+            elif search.ranks[0] < counts.below:
+                # The sketch missed the middle (it should not), so it lies below the range ...
+                searches[i], narrowed[i] = _Search(search.n, high=search.low), _Counts(0, 0, counts.below, 0)
+            elif search.ranks[1] >= sum(counts):
+                # ... or above it.
+                searches[i], narrowed[i] = _Search(search.n, low=search.high), _Counts(sum(counts) - 1, 1, search.n - sum(counts), 0)
+            else:
+                (fetched if counts.between <= most else narrowed)[i] = counts
+        if fetched:
+            for i, inside in _values_between(values, {i: searches[i] for i in fetched}).items():
+                search, counts = searches[i], fetched[i]
+                picked = [_on_end(search, counts, r) for r in search.ranks]
+                found[i] = sum(inside[r - counts.below - counts.low] if v is None else v
+                               for r, v in zip(search.ranks, picked, strict=True)) / 2.0
+        searches = _narrowed(values, {i: searches[i] for i in narrowed}, narrowed, accuracy)
+
+
+class _Counts(NamedTuple):
+    """Values below a range, equal to its low end, strictly between the ends, and equal to its high end."""
+
+    below: int
+    low: int
+    between: int
+    high: int
+
+
+def _around(x: F.Column, first: float, last: float, accuracy: int) -> F.Column:
+    """Two values between which the given shares of x lie, for certain within the sketch's error."""
+    margin = 2.0 / accuracy
+    return F.percentile_approx(x, [max(0.0, first - margin), min(1.0, last + margin)], accuracy)
+
+
+def _between(i: int, search: _Search) -> F.Column:
+    x = F.col(f"v{i}")
+    return ((x > F.lit(search.low)) | F.lit(search.low == -math.inf)) & ((x < F.lit(search.high)) | F.lit(search.high == math.inf))
+
+
+def _range_counts(values: DataFrame, searches: Mapping[int, _Search]) -> dict[int, _Counts]:
     aggs = []
-    for i, c in enumerate(cols):
-        lo, hi = bracket[c]
-        below = F.col(c) < F.lit(lo) if math.isfinite(lo) else F.lit(False)
-        aggs.append(F.count(F.when(below, 1)).alias(f"b{i}"))
-        aggs.append(F.count(F.when(_in_bracket(c, lo, hi), 1)).alias(f"i{i}"))
+    for i, s in searches.items():
+        x = F.col(f"v{i}")
+        wanted = {"b": x < s.low, "l": (x == s.low) & F.lit(s.low > -math.inf), "m": _between(i, s), "h": (x == s.high) & F.lit(s.high < math.inf)}
+        aggs += [F.count_if(condition).alias(f"{name}{i}") for name, condition in wanted.items()]
     row = values.agg(*aggs).first()
-    return ({c: row[f"b{i}"] for i, c in enumerate(cols)},
-            {c: row[f"i{i}"] for i, c in enumerate(cols)})
+    return {i: _Counts(*(row[f"{name}{i}"] for name in "blmh")) for i in searches}
 
 
-def _narrow(values, cols, bracket, below, inside, n, accuracy):
-    """Re-sketch the values inside each bracket around the target ranks."""
-    aggs = []
-    for i, c in enumerate(cols):
-        lo, hi = bracket[c]
-        r1, r2 = _middle_ranks(n[c])
-        m = max(inside[c], 1)
-        q_lo = max(0.0, (r1 - below[c]) / m - 2.0 / accuracy)
-        q_hi = min(1.0, (r2 - below[c] + 1) / m + 2.0 / accuracy)
-        x = F.when(_in_bracket(c, lo, hi), F.col(c))
-        aggs.append(F.percentile_approx(x, [q_lo, q_hi], accuracy).alias(f"q{i}"))
-    row = values.agg(*aggs).first()
-    for i, c in enumerate(cols):
-        if row[f"q{i}"] is not None:
-            bracket[c] = tuple(row[f"q{i}"])
-
+def _on_end(search: _Search, counts: _Counts, rank: int) -> float | None:
+    """The value of a rank that falls on an end of the range."""
+    if counts.below <= rank < counts.below + counts.low:
+        return search.low
+    if 0 <= rank - counts.below - counts.low - counts.between < counts.high:
+        return search.high
+    return None
 
-def _literal_map(pairs) -> F.Column:
-    items = []
-    for k, v in pairs:
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
 
+def _values_between(values: DataFrame, searches: Mapping[int, _Search]) -> dict[int, list[float]]:
+    """The sorted values strictly inside each range; only these cells leave their rows."""
+    cells = [F.when(_between(i, s), F.struct(F.lit(i).alias("i"), F.col(f"v{i}").alias("v"))) for i, s in searches.items()]
+    inside = values.select(F.explode(F.array_compact(F.array(*cells))).alias("cell")).select("cell.*")
+    return {r["i"]: sorted(r["v"]) for r in inside.groupBy("i").agg(F.collect_list("v").alias("v")).collect()}
 
-def _select_ranks(values: DataFrame, cols, bracket, n):
-    """Exact middle values, from one scan and one grouped window.
 
-    Every value below its column's bracket collapses into one count per
-    column; values inside are grouped by value. A running sum over that
-    small, ordered result gives each value's first rank.
-    """
-    long = to_long(values, cols)
-    lo = F.element_at(_literal_map([(c, float(bracket[c][0])) for c in cols]), F.col("column"))
-    hi = F.element_at(_literal_map([(c, float(bracket[c][1])) for c in cols]), F.col("column"))
-    v = F.col("value")
-    inside = v.isNotNull() & (v >= lo) & (v <= hi)
-    below = v.isNotNull() & (v < lo)
-    grouped = (long.where(inside | below)
-               .groupBy("column", inside.cast("int").alias("ins"), F.when(inside, v).alias("v"))
-               .count())
-    w = Window.partitionBy("column").orderBy("ins", "v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = grouped.withColumn("before", F.coalesce(F.sum("count").over(w), F.lit(0)))
-    r1 = F.element_at(_literal_map([(c, _middle_ranks(n[c])[0]) for c in cols]), F.col("column"))
-    r2 = F.element_at(_literal_map([(c, _middle_ranks(n[c])[1]) for c in cols]), F.col("column"))
-
-    def covers(r: F.Column) -> F.Column:
-        return (F.col("before") <= r) & (F.col("before") + F.col("count") > r)
-
-    hits = ranked.where((F.col("ins") == 1) & (covers(r1) | covers(r2))) \
-        .select("column", "v", "before", "count").collect()
-    spans: dict[str, list[tuple[int, int, float]]] = {c: [] for c in cols}
-    for h in hits:
-        spans[h["column"]].append((h["before"], h["count"], h["v"]))
-    found, missed = {}, []
-    for c in cols:
-        a, b = _middle_ranks(n[c])
-        va = [val for start, cnt, val in spans[c] if start <= a < start + cnt]
-        vb = [val for start, cnt, val in spans[c] if start <= b < start + cnt]
-        if va and vb:
-            found[c] = (va[0] + vb[0]) / 2.0
-        else:
-            missed.append(c)
-    return found, missed
+def _narrowed(values: DataFrame, searches: Mapping[int, _Search], counts: Mapping[int, _Counts], accuracy: int) -> dict[int, _Search]:
+    """Each range cut down to what surrounds the middle ranks; an end that holds one of them stays."""
+    if not searches:
+        return {}
+    shares = {i: [(r - counts[i].below - counts[i].low) / counts[i].between for r in s.ranks] for i, s in searches.items()}
+    row = values.agg(*[
+        _around(F.when(_between(i, s), F.col(f"v{i}")), max(shares[i][0], 0.0), min(shares[i][1], 1.0), accuracy).alias(f"q{i}")
+        for i, s in searches.items()]).first()
+    return {i: _Search(s.n, s.low if shares[i][0] < 0 else row[f"q{i}"][0], s.high if shares[i][1] >= 1 else row[f"q{i}"][1])
+            for i, s in searches.items()}
 
 
 def approx_medians(df: DataFrame, cols: Sequence[str], rank_error: float = 0.001) -> dict[str, float | None]:

@@ -324,7 +324,7 @@ def summarize_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold ROC area of the fixed model (fold = id mod 10), with mean and deviation."""
     rows = _eval_rows(_listings(spark, folder)).select(
         F.pmod(F.col(L.KEY), F.lit(10)).cast("int").alias("fold"), L.LABEL, _fixed_probability().alias("p"))
-    per = grouped_auc(rows, L.LABEL, "p", "fold", threshold=None)
+    per = grouped_auc(rows, L.LABEL, "p", "fold")
     mean, std = summarize([r["auc"] for r in per])
     return spark.createDataFrame([(int(r["group"]), r["n"], r["auc"], mean, std) for r in per],
                                  "fold int, n bigint, auc double, mean_auc double, std_auc double")
@@ -564,7 +564,7 @@ def train_and_score_frozen(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline preparation with every gap filled, and logistic descent."""
-    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE_FILLED, refit=True)
+    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE_FILLED, refit=True, align=True)
 
 
 def holdout_roc_auc_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,7 +579,7 @@ def train_and_score_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline preparation, 42 principal components, 3000 descent steps."""
-    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE_FILLED, refit=True, steps=3000, k_pca=42)
+    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE_FILLED, refit=True, align=True, steps=3000, k_pca=42)
 
 
 def cross_validate_pca_selection(spark: SparkSession, folder: str) -> DataFrame:

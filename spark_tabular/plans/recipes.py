@@ -48,7 +48,7 @@ from spark_tabular.operators.encode import (
 )
 from spark_tabular.operators.frame import NUMERIC_TYPES, drop_columns, nan_to_null_all
 from spark_tabular.operators.scale import min_max_expr, standard_expr
-from spark_tabular.operators.stats import exact_medians, modes
+from spark_tabular.operators.stats import exact_medians, modes, moments
 from spark_tabular.plans import listings as L
 
 RATES = ["host_response_rate", "host_acceptance_rate"]
@@ -155,6 +155,7 @@ class PreparedModel:
     scaling: dict = field(default_factory=dict)
     features: list = field(default_factory=list)
     rows: int = 0
+    flag_fill: int | None = None  # value of a flag that is neither t nor f
 
     # -- applying -----------------------------------------------------------
 
@@ -220,7 +221,8 @@ class PreparedModel:
             head += one_hot_exprs("room_type", self.room_types, "room_type")
         for c in df.columns:
             if c in self.flags:
-                tail.append(flag_expr(c).alias(c))
+                flag = flag_expr(c)
+                tail.append((flag if self.flag_fill is None else F.coalesce(flag, F.lit(self.flag_fill))).alias(c))
             elif c == "host_since" and self.host_age_bounds is not None:
                 tail.append(min_max_expr(c, *self.host_age_bounds).alias(c))
             else:
@@ -249,7 +251,7 @@ class PreparedModel:
         return json.dumps({
             "recipe": asdict(self.recipe), "medians": self.medians, "modes": self.modes, "flags": self.flags,
             "host_age_bounds": self.host_age_bounds, "room_types": self.room_types, "tokens": self.tokens,
-            "scaling": self.scaling, "features": self.features, "rows": self.rows,
+            "scaling": self.scaling, "features": self.features, "rows": self.rows, "flag_fill": self.flag_fill,
         })
 
     @staticmethod
@@ -258,7 +260,7 @@ class PreparedModel:
         return PreparedModel(
             Recipe(**{k: _tuples(v) for k, v in d["recipe"].items()}), d["medians"], d["modes"], d["flags"],
             tuple(d["host_age_bounds"]) if d["host_age_bounds"] else None, d["room_types"], d["tokens"],
-            {k: tuple(v) for k, v in d["scaling"].items()}, d["features"], d["rows"])
+            {k: tuple(v) for k, v in d["scaling"].items()}, d["features"], d["rows"], d["flag_fill"])
 
 
 class Preparation:
@@ -269,7 +271,11 @@ class Preparation:
         self.key, self.label = key, label
 
     def fit(self, df: DataFrame, like: PreparedModel | None = None) -> PreparedModel:
-        """Learn from ``df``; ``like`` gives the flags, tokens and categories instead, so that features agree."""
+        """Learn from ``df``.
+
+        ``like`` gives the flags, tokens and categories instead, so that features
+        agree; whatever a row lacks of them is 0.
+        """
         r = self.recipe
         model = PreparedModel(r)
         keep = [c for c in (self.key, self.label) if c in df.columns]
@@ -291,18 +297,14 @@ class Preparation:
             b = cleaned.agg(F.min("host_since").alias("lo"), F.max("host_since").alias("hi")).first()
             model.host_age_bounds = (b["lo"], b["hi"])
         if like is not None:
-            model.flags, model.tokens, model.room_types = like.flags, like.tokens, like.room_types
+            model.flags, model.tokens, model.room_types, model.flag_fill = like.flags, like.tokens, like.room_types, 0
         # Level 2: scaling statistics of the finished features, and their completeness.
         features_df = model._encoded(model._filled(cleaned), keep)
         model.features = [c for c in features_df.columns if c not in keep]
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, c in enumerate(model.features):
-            x = F.col(c).cast("double")
-            aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-        row = features_df.agg(*aggs).first()
-        model.rows = row["rows"]
-        model.scaling = {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(model.features)}
-        incomplete = [c for i, c in enumerate(model.features) if row[f"n{i}"] < model.rows]
+        found = moments(features_df.withColumn("__rows", F.lit(1)), [*model.features, "__rows"])
+        model.rows = found["__rows"]["n"]
+        model.scaling = {c: (found[c]["mean"], found[c]["std_pop"]) for c in model.features}
+        incomplete = [c for c in model.features if found[c]["n"] < model.rows]
         if incomplete and r.require_complete:
             raise IncompleteFeaturesError(incomplete)
         return model

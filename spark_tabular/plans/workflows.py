@@ -38,15 +38,18 @@ from spark_tabular.plans.recipes import FULL, Preparation, PreparedModel, Recipe
 from spark_tabular.session import checkpoint_root
 
 
-def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, key: str = L.KEY) -> DataFrame:
+def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, align: bool = False, key: str = L.KEY) -> DataFrame:
     """Score-side features bound by name to the training features.
 
     ``refit=True`` prepares the scoring table with its own statistics, so a
-    scoring batch stands alone; ``refit=False`` reuses the training ones.
+    scoring batch stands alone; ``refit=False`` reuses the training ones. The
+    table's own flags and verification tokens make its features too, and a
+    training feature that is not among them is an error; with ``align`` the
+    training table decides them, and what a scoring row lacks is 0.
     """
     if not refit:
         return train_prep.transform(score, keep=[key])
-    own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score, like=train_prep)
+    own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score, like=train_prep if align else None)
     missing = [c for c in train_prep.features if c not in own.features]
     if missing:
         raise KeyError(f"training features absent from the scoring table: {missing}")
@@ -83,9 +86,11 @@ def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1,
 
 
 def train_and_score(train: DataFrame, score: DataFrame, recipe: Recipe | str = FULL, refit: bool = True,
-                    rate: float = 0.1, steps: int = 1000, k_pca: int | None = None, store: str | None = None) -> DataFrame:
+                    rate: float = 0.1, steps: int = 1000, k_pca: int | None = None, store: str | None = None,
+                    align: bool = False) -> DataFrame:
     """(id, expensive) for each distinct scoring id: the predicted probability.
 
+    ``refit`` and ``align`` tell how the scoring table is prepared (see ``prepare_scoring``).
     ``store`` names a folder for the model: its weights and, with PCA, the
     component loadings.
     """
@@ -94,7 +99,7 @@ def train_and_score(train: DataFrame, score: DataFrame, recipe: Recipe | str = F
         model_terms(train.sparkSession, model).write.mode("overwrite").parquet(f"{store}/weights")
         if pca is not None:
             pca.loadings(train.sparkSession).write.mode("overwrite").parquet(f"{store}/loadings")
-    xs = prepare_scoring(prep, score, refit)
+    xs = prepare_scoring(prep, score, refit, align)
     if pca is not None:
         xs = _settled(xs)
         xs = (restandardized(pca, xs) if refit else pca).transform(xs, keep=[L.KEY])
@@ -107,7 +112,7 @@ def holdout_auc(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0
     """(n_train, n_test, auc): quality of train-and-score on listings that it has not seen."""
     sided = df.withColumn("side", side_expr(L.KEY, test_size, seed))
     train, test = (sided.where(F.col("side") == s).drop("side") for s in ("train", "test"))
-    scored = train_and_score(train, test.drop(L.LABEL), recipe, True, rate, steps)
+    scored = train_and_score(train, test.drop(L.LABEL), recipe, True, rate, steps, align=True)
     labels = dedupe_by_key(test.select(L.KEY, L.LABEL), L.KEY)
     joined = scored.withColumnRenamed("expensive", "p").join(labels, L.KEY).select(L.LABEL, "p", F.lit(0).alias("all"))
     found = grouped_auc(joined, L.LABEL, "p", "all", threshold=0.5)
