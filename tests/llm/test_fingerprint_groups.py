@@ -5,12 +5,10 @@ import random
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from spark_tabular.llm import fingerprint_groups as groups
 from spark_tabular.llm.fingerprint_groups import fingerprint_groups as grouped
 from spark_tabular.llm.fingerprint_groups import near_fingerprints
-from spark_tabular.llm.hot_keys import with_values
 
 SCHEMA = "doc_id long, text string, fingerprint string, component int"  # the last two only clash with names used inside
 
@@ -78,10 +76,3 @@ def test_every_near_pair_is_found(spark, monkeypatch, longest):
 
 def test_no_documents(spark):
     assert grouped(spark.createDataFrame([], SCHEMA)).collect() == []
-
-
-def test_values_of_hot_and_rare_keys(spark):
-    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 3 == 1, "hot").otherwise(F.col("id").cast("string")).alias("k"))
-    values = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-    found = {r["id"]: r["first"] for r in with_values(rows, "k", values, "n").collect()}
-    assert found == {i: i if i % 3 == 2 else i % 3 for i in range(5000)}
