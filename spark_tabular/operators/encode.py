@@ -64,7 +64,7 @@ def flag_expr(c: str) -> Column:
     return F.when(F.col(c) == TRUE, F.lit(1)).when(F.col(c) == FALSE, F.lit(0))
 
 
-def one_hot_categories(df: DataFrame, col: str, most: int = 1000) -> list[str]:
+def one_hot_categories(df: DataFrame, col: str, most: int = 10_000) -> list[str]:
     """Sorted distinct present values, each to become a column.
 
     More than ``most`` are an error, found without fetching them all: such a

@@ -138,7 +138,7 @@ def test_dictionary_of_free_text(spark):
     assert all(v.size == len(order) for v in vectors.values())
     assert vectors[-1].numNonzeros() == vectors[0].numNonzeros() == 0 and vectors[4].indices.tolist() == [order["é"]]
     with pytest.raises(ValueError, match="CategoryDictionary"):
-        one_hot_categories(df, "t")
+        one_hot_categories(df, "t", most=1000)
 
 
 def test_escapes_in_list_elements(spark):
