@@ -112,14 +112,14 @@ class _Search:
         return (self.n - 1) // 2, self.n // 2
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, most: int = 10000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, max_bracket: int = 10000) -> dict[str, float | None]:
     """Exact median of each column; an even count averages the middle two.
 
     A sketch gives every column a range around its middle. Ends that are equal are
     the median, as in most columns with repeated values. For the others one wide
     pass counts the values below, on and between the ends. A range with more than
-    ``most`` values between its ends is narrowed by a sketch of its own and
-    counted again; the values of a smaller one are fetched. All columns share
+    ``max_bracket`` values between its ends is narrowed by a sketch of its own
+    and counted again; the values of a smaller one are fetched. All columns share
     each pass, and each narrowing leaves about four values in ``accuracy``. A
     column with no present value gets None.
     """
@@ -152,7 +152,7 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, mos
                 # ... or above it.
                 searches[i], narrowed[i] = _Search(search.n, low=search.high), _Counts(sum(counts) - 1, 1, search.n - sum(counts), 0)
             else:
-                (fetched if counts.between <= most else narrowed)[i] = counts
+                (fetched if counts.between <= max_bracket else narrowed)[i] = counts
         if fetched:
             for i, inside in _values_between(values, {i: searches[i] for i in fetched}).items():
                 search, counts = searches[i], fetched[i]

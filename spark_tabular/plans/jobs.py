@@ -25,6 +25,7 @@ from spark_tabular.functions.columns import (
     response_time_score,
     room_type_score,
 )
+from spark_tabular.operators.dictionary import CategoryDictionary
 from spark_tabular.operators.encode import first_tokens, flag_expr, multi_hot_exprs, one_hot_categories, one_hot_exprs
 from spark_tabular.operators.frame import (
     dedupe_by_key,
@@ -220,6 +221,12 @@ def one_hot_room_type(spark: SparkSession, folder: str) -> DataFrame:
     return _indicator_cells(df, [(f"room_type_{v}", e) for v, e in zip(cats, exprs)])
 
 
+def index_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of each listing's licence text and how many listings share it, to find reused registrations."""
+    df = _listings(spark, folder).select(L.KEY, "license")
+    return CategoryDictionary.fit(df, "license").encode(df, "license").drop("license")
+
+
 def first_verification_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The first three distinct verification kinds met, reading by id."""
     tokens = first_tokens(_listings(spark, folder), "host_verifications", [L.KEY], 3)
@@ -564,7 +571,7 @@ def train_and_score_frozen(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline preparation with every gap filled, and logistic descent."""
-    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE_FILLED, refit=True, align=True)
+    return _train_score(spark, folder, "train-score-baseline", recipe=BASELINE_FILLED, refit=True)
 
 
 def holdout_roc_auc_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,7 +586,7 @@ def train_and_score_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_and_score_pca(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline preparation, 42 principal components, 3000 descent steps."""
-    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE_FILLED, refit=True, align=True, steps=3000, k_pca=42)
+    return _train_score(spark, folder, "train-score-pca", recipe=BASELINE_FILLED, refit=True, steps=3000, k_pca=42)
 
 
 def cross_validate_pca_selection(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,6 +79,7 @@ class Recipe:
     verification_tokens: int = 3
     verification_match: str = "substring"
     require_complete: bool = True
+    align: bool = False  # whether the training table decides a scoring table's flags, tokens and categories
     as_of: str = L.AS_OF
 
 
@@ -106,6 +107,7 @@ BASELINE = Recipe(
     zero_fill_by_type=(*L.REVIEW_SCORES, "reviews_per_month"),
     host_age="unfilled",
     room_one_hot=True,
+    align=True,
 )
 
 BASELINE_FILLED = replace(

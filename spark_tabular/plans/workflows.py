@@ -38,17 +38,19 @@ from spark_tabular.plans.recipes import FULL, Preparation, PreparedModel, Recipe
 from spark_tabular.session import checkpoint_root
 
 
-def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, align: bool = False, key: str = L.KEY) -> DataFrame:
+def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, align: bool | None = None, key: str = L.KEY) -> DataFrame:
     """Score-side features bound by name to the training features.
 
     ``refit=True`` prepares the scoring table with its own statistics, so a
     scoring batch stands alone; ``refit=False`` reuses the training ones. The
     table's own flags and verification tokens make its features too, and a
-    training feature that is not among them is an error; with ``align`` the
-    training table decides them, and what a scoring row lacks is 0.
+    training feature that is not among them is an error; with ``align`` (by
+    default as the recipe says) the training table decides them, and what a
+    scoring row lacks is 0.
     """
     if not refit:
         return train_prep.transform(score, keep=[key])
+    align = train_prep.recipe.align if align is None else align
     own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score, like=train_prep if align else None)
     missing = [c for c in train_prep.features if c not in own.features]
     if missing:
@@ -87,7 +89,7 @@ def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1,
 
 def train_and_score(train: DataFrame, score: DataFrame, recipe: Recipe | str = FULL, refit: bool = True,
                     rate: float = 0.1, steps: int = 1000, k_pca: int | None = None, store: str | None = None,
-                    align: bool = False) -> DataFrame:
+                    align: bool | None = None) -> DataFrame:
     """(id, expensive) for each distinct scoring id: the predicted probability.
 
     ``refit`` and ``align`` tell how the scoring table is prepared (see ``prepare_scoring``).

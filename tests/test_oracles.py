@@ -38,6 +38,7 @@ JOBS = {
     "table_shape": jobs.table_shape,
     "dedupe_listings": jobs.dedupe_listings,
     "one_hot_room_type": jobs.one_hot_room_type,
+    "index_licenses": jobs.index_licenses,
     "standardize_columns": jobs.standardize_columns,
     "find_outliers": jobs.find_outliers_job,
     "column_stats": jobs.column_stats_job,

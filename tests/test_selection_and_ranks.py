@@ -23,8 +23,8 @@ def test_medians_need_no_whole_column(spark):
     for ties, spread in ((0, 900), (1500, 0), (700, 701)):
         values = np.concatenate([rng.integers(0, 4, ties), rng.normal(2, 1, spread)])
         df = numbers(spark, [*values, None, float("nan")]).repartition(5)
-        for accuracy, most in ((20, 0), (50, 5), (10000, 10000)):
-            assert exact_medians(df, ["a"], accuracy, most)["a"] == np.median(values)
+        for accuracy, bracket in ((20, 0), (50, 5), (10000, 10000)):
+            assert exact_medians(df, ["a"], accuracy, bracket)["a"] == np.median(values)
 
 
 @pytest.mark.parametrize(("values", "median"), [

@@ -166,7 +166,7 @@ def test_missing_flag_counts_as_no(tables):
     new = tables["new_listings"]
     gaps = new.withColumn("instant_bookable", F.when(F.col("id") % 3 > 0, F.col("instant_bookable")))
     filled = gaps.fillna("f", subset=["instant_bookable"])
-    scores = [{r["id"]: r["expensive"] for r in train_and_score(listings, t, BASELINE_FILLED, steps=2, align=True).collect()} for t in (gaps, filled)]
+    scores = [{r["id"]: r["expensive"] for r in train_and_score(listings, t, BASELINE_FILLED, steps=2).collect()} for t in (gaps, filled)]
     assert scores[0] == pytest.approx(scores[1]) and None not in scores[0].values()
 
 
