@@ -10,7 +10,6 @@ into calibrated probabilities.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ SAMPLE_DOCS = 4_000
 EPOCHS = 3
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
@@ -59,7 +57,7 @@ class LanguageModel:
         return softmax(self.features(slots, counts) @ self.weights[slots] / self.temperature)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         likely = self.probabilities(*ngram_counts(text))
         best = int(likely.argmax())

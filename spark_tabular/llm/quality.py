@@ -3,8 +3,10 @@
 Every document gets a vector of transformed statistics. Within each language
 and source, a minimum-covariance-determinant estimate finds the centre and
 spread of the most concentrated half of the documents, by repeated
-concentration steps that Spark runs as grouped sums over all rows. Documents
-far from that centre by Mahalanobis distance are rejected.
+concentration steps that Spark runs as grouped sums over all rows. The fewer
+documents a source has, the more its estimate leans on that of its language, and
+a small language's spread on a likely one; no other language has a say.
+Documents far from their centre by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ from spark_tabular.llm.words import chunks, hash_runs, hash_words
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-LEAST_GROUP = 200
+# Inner documents at which a group's own estimate weighs as much as what it leans on.
+PRIOR_DOCS = 100
 STEPS = 6
 # Squared distance that one normal document in about ten million exceeds with five statistics.
 CUT = 41.0
 # Spread below which differences in a statistic are not held against a document.
 LEAST_SPREAD = {"length": 1.0, "word_length": 0.06, "symbols": 0.02, "lines": 0.05, "repeats": 0.07}
+# Spread that a language is likely to have, as long as few of its documents are known.
+LIKELY_SPREAD = {"length": 1.5, "word_length": 0.3, "symbols": 0.05, "lines": 0.15, "repeats": 0.1}
 STATISTICS = list(LEAST_SPREAD)
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -74,33 +79,40 @@ def _vector() -> list[Column]:
         F.log1p("n_dup_lines") / 4, F.col("n_repeat_words") / words), strict=True)]
 
 
-def _inverses(groups: pd.DataFrame, spread: np.ndarray) -> dict[int, np.ndarray]:
+# Makes the spread of the inner half of normal data agree with that of all of it (five dimensions).
+SCATTER = 1.9
+
+
+def _moments(sums: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Number, centre and covariance from a number, sums and products."""
     d = len(STATISTICS)
-    out = {}
-    for row in groups.itertuples(index=False):
-        centre = np.array(row.sums) / row.n
-        cov = np.array(row.products).reshape(d, d) / row.n - np.outer(centre, centre)
-        out[row.group] = np.concatenate([centre, np.linalg.inv(cov * SCATTER + np.diag(spread**2)).ravel()])
-    return out
+    centre = sums[1 : d + 1] / sums[0]
+    return sums[0], centre, sums[d + 1 :].reshape(d, d) / sums[0] - np.outer(centre, centre)
 
 
-# Makes the spread of the inner half of normal data agree with that of all of it (five dimensions).
-SCATTER = 1.9
+def _leaning(own: np.ndarray, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and inverse spread of a group, drawn towards its language's."""
+    least, likely = (np.diag(np.square(list(s.values()))) for s in (LEAST_SPREAD, LIKELY_SPREAD))
+    (n, centre, cov), (all_n, all_centre, all_cov) = _moments(own), _moments(language)
+    known, all_known = n / (n + PRIOR_DOCS), all_n / (all_n + PRIOR_DOCS)
+    all_cov = all_known * SCATTER * all_cov + (1 - all_known) * likely
+    return known * centre + (1 - known) * all_centre, np.linalg.inv(known * SCATTER * cov + (1 - known) * all_cov + least)
 
 
 def _parameters(df: DataFrame) -> DataFrame:
     """Centre and inverse spread of each group, one row per group."""
-    spread, d = np.array(list(LEAST_SPREAD.values())), len(STATISTICS)
-    sums = F.array(*[F.sum(s) for s in STATISTICS])
-    products = F.array(*[F.sum(F.col(a) * F.col(b)) for a in STATISTICS for b in STATISTICS])
+    totals = [F.count("*").cast("double"), *map(F.sum, STATISTICS), *[F.sum(F.col(a) * F.col(b)) for a in STATISTICS for b in STATISTICS]]
+    names = [f"t{i}" for i in range(len(totals))]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in frames:
-            found = _inverses(groups, spread)
-            yield pd.DataFrame({"g": list(found), "centre": [v[:d] for v in found.values()], "inverse": [v[d:] for v in found.values()]})
+            found = [_leaning(np.array(own), np.array(language)) for own, language in zip(groups.own, groups.whole, strict=True)]
+            yield pd.DataFrame({"g": groups.group, "centre": [c for c, _ in found], "inverse": [i.ravel() for _, i in found]})
 
-    grouped = df.groupBy("group").agg(F.count("*").alias("n"), sums.alias("sums"), products.alias("products"))
-    return grouped.mapInPandas(run, "g long, centre array<double>, inverse array<double>")
+    grouped = df.groupBy("group", "language").agg(*[t.alias(name) for t, name in zip(totals, names, strict=True)])
+    languages = grouped.groupBy(F.col("language").alias("l")).agg(F.array(*map(F.sum, names)).alias("whole"))
+    both = grouped.join(languages, F.col("language") == F.col("l")).select("group", F.array(*names).alias("own"), "whole")
+    return both.mapInPandas(run, "g long, centre array<double>, inverse array<double>")
 
 
 def _distance() -> Column:
@@ -114,24 +126,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Reads doc_id, text, lang and source. ``base_failed`` marks texts of under 20
     words or with over 30% of their words in repeated 8-word runs; the others
-    are kept unless they are outliers of their language and source. Groups of
-    under LEAST_GROUP documents are judged with their language's other small
-    groups, and what is still small with all such. A null text has no words.
+    are kept unless they are outliers of their language and source, by one rule
+    for groups of any size. A null lang or source is one of its own. A null text
+    has no words.
     """
     counted = stored(docs.select("doc_id", "lang", "source", "text").mapInArrow(
         _statistics, docs.select("doc_id", "lang", "source").schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ", " + ", ".join(f"{c} long" for c in COUNTS)), "text-statistics")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed)
 
-    sizes = counted.where(~failed).groupBy("lang", "source").agg(F.count("*").alias("size"))
-    small = sizes.where(F.col("size") < LEAST_GROUP).groupBy(F.col("lang").alias("l")).agg(F.sum("size").alias("rest"))
-    own, shared, all_ = F.xxhash64(F.lit(0), F.to_json(F.struct("lang", "source"))), F.xxhash64(F.lit(1), F.to_json(F.struct("lang"))), F.lit(0).cast("long")
-    groups = sizes.join(small, F.col("lang").eqNullSafe(F.col("l")), "left").select(
-        F.col("lang").alias("l"), F.col("source").alias("s"), F.when(F.col("size") >= LEAST_GROUP, own).when(F.col("rest") >= LEAST_GROUP, shared).otherwise(all_).alias("group"))
-    rows = stored(
-        counted.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left").select("doc_id", *COUNTS, "base_failed", "group", *_vector()),
-        "vectors",
-    )
+    group, language = F.xxhash64(F.to_json(F.struct("lang", "source"))), F.xxhash64(F.to_json(F.struct("lang")))
+    rows = stored(counted.select("doc_id", *COUNTS, "base_failed", group.alias("group"), language.alias("language"), *_vector()), "vectors")
 
     fit = rows.where(~F.col("base_failed"))
     # Start from the documents nearest to the medians, each statistic on its own.
