@@ -19,14 +19,13 @@ from spark_tabular.llm.packing import pack_documents
 from spark_tabular.llm.repeated_passages import remove_repeated_passages
 from spark_tabular.llm.tables import read_corpus, stored
 
-LEAST_SCORE = 0.5
-
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told; without any known language to learn from, all stay."""
     model = fit_language_model(docs, ~held_out())
-    found = identify_languages(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
-    return found.select(docs.columns)
+    if not model.languages:
+        return docs
+    return identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
