@@ -1,12 +1,14 @@
 """Main text of web pages, by wrappers inferred from the pages of each host.
 
 A wrapper is a regular expression without alternatives over a page's elements:
-some are optional, some repeat, and text is a slot. It grows by aligning one
-page after another; what does not match becomes optional, and equal neighbours
-become one repeated group. Slots remember how much text they hold, so that a
-host's wrapper tells which texts never change and where links are listed. With
-that, each page's main text is chosen by its own layout. Wrappers are merged within each partition first, so a host with most of the
-pages costs no more than one wrapper per task.
+some are optional, some groups repeat, and text is a slot. It grows by aligning
+one page after another: elements that come in another order, or again, join one
+repeated group, and what only some pages have is optional. A slot keeps the
+texts that all differing pages have there, and how much of its text is linked.
+
+So a host's wrapper tells its pages' own text from texts that never change and
+from lists of links. Tags and class names add what one page alone shows; a name
+is not believed where it surrounds the page's own text.
 """
 
 from __future__ import annotations
@@ -15,9 +17,8 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,190 +26,328 @@ from pyspark.sql import functions as F
 
 from spark_tabular.llm.tables import read_corpus, stored
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|select|svg|iframe)\b.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-_NAME = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# Possessive parts keep the time in proportion to the page, whatever is left open in it. Quotes count only after "=".
+_TOKEN = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))"""
+    r"""|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"""
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>]*+))*+)(?:>|\Z)"""
+    r"""|<[!?/][^>]*+(?:>|\Z)""", re.S | re.I)
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'/])([^\s=]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S+))""")
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr br img input".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that an opening tag of the same kind ends, as their end tags may be left out.
+# Elements whose content is never shown as text, and those that an opening tag of the same kind ends.
+HIDDEN = set("noscript template select svg".split())
 SELF_ENDING = set("p li dt dd tr td th option".split())
-ASIDE_TAGS = set("head nav header footer aside form button dialog menu".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|nav(?:igation|bar)?|menu|breadcrumbs?|sidebar|widget|"
-    r"header|footer|comments?|replies|disqus|share|social|related|recommended|newsletter|subscribe|login|search|copyright)(?:$|[\s_-])", re.I)
+ASIDE_TAGS = set("head title nav header footer aside button dialog menu".split())
+LANDMARKS = set("article main nav header footer aside".split())
+
+
+def _names(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{'|'.join(words.split())})(?:$|[\s_-])", re.I)
+
+
+# Names of what stands beside an article however long it is, and names that whole pages carry as well.
+ASIDE_NAMES = _names(
+    "ads? adverts? advertisement sponsor(?:ed)? cookies? consent popup modal breadcrumbs? newsletter copyright comments? repl(?:y|ies) responses? discussion disqus")
+LOOSE_NAMES = _names("promo banner notice nav(?:igation|bar)? menu sidebar widget header footer share social related recommended subscribe login search")
 # Such a name tells what stands beside an element's text, as in "with-sidebar".
 BESIDE_NAMES = re.compile(r"(?<!\S)(?:has|with|no)[_-]\S+", re.I)
-LEAST_PAGES_FIXED = 5
+# Elements nested deeper than this count as standing side by side.
+MOST_NESTED = 150
+MERGED_PARTS = 256
 
 
-def element_label(name: str, attributes: str) -> str:
-    """An element's kind: its tag, first class and what marks it as an aside.
+def digest(*parts: str) -> str:
+    return hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
-    Ids, further classes and classes with digits often differ on every page.
-    """
-    named = [(kind.lower(), next(filter(None, values), "")) for kind, *values in _NAME.findall(attributes)]
-    marks = [c for kind, value in named if kind == "class" for c in value.split() if not any(map(str.isdigit, c))][:1]
-    if aside := ASIDE_NAMES.search(BESIDE_NAMES.sub("", " ".join(value for _, value in named))):
-        marks.append(aside[0].strip(" \t\n\r\f_-").lower())
-    return ".".join([name, " ".join(marks)]) if marks else name
 
+class Element:
+    """An element of a page: its kind and what its names say about it.
+
+    The label has the tag, the first class and what marks an aside. Ids, further
+    classes and classes with digits often differ on every page.
+    """
 
-def text_blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text in page order: the elements around each, its text, and how much of it is linked."""
-    path: list[str] = []
+    __slots__ = ("name", "parent", "label", "key", "depth", "aside", "loose")
+
+    def __init__(self, name: str, attributes: str, parent: Element | None):
+        named = [(kind.lower(), next(filter(None, values), "")) for kind, *values in _ATTRIBUTE.findall(attributes)]
+        marks = [c for kind, value in named if kind == "class" for c in value.split() if not any(map(str.isdigit, c))][:1]
+        names = BESIDE_NAMES.sub("", " ".join(value for kind, value in named if kind in ("class", "id", "role")))
+        # Classes of the whole page tell what it contains, such as a menu.
+        page = name in ("", "html", "body")
+        aside, loose = (None, None) if page else (ASIDE_NAMES.search(names), LOOSE_NAMES.search(names))
+        marks += [m[0].strip(" \t\n\r\f_-").lower() for m in (aside or loose,) if m]
+        self.name, self.parent, self.label = name, parent, ".".join([name, " ".join(marks)]) if marks else name
+        self.key = digest(parent.key, self.label) if parent else ""
+        self.depth = parent.depth + 1 if parent else 0
+        self.aside, self.loose = bool(aside), bool(loose) or name == "form"
+
+
+def read_page(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
+    """A page's elements, outer ones first, and its blocks of text: the element around, the text, and how much of it is linked."""
+    root = Element("", "", None)
+    elements, blocks, path, open_ = [root], [], [root], Counter()
     parts: list[str] = []
-    linked, link, last = 0, False, 0
+    linked, link, last, hidden = 0, False, 0, ""
+    ends = {name: max((m.start() for m in re.finditer(f"</{name}", page, re.I)), default=-1) for name in HIDDEN}
 
-    def block():
-        text = " ".join(html.unescape("".join(parts)).split())
+    def end_block() -> None:
+        nonlocal linked, link
+        if text := " ".join(html.unescape("".join(parts)).split()):
+            blocks.append((path[-1], text, min(linked, len(text))))
         parts.clear()
-        return text
+        linked, link = 0, False
+
+    def close(name: str) -> None:
+        while True:
+            ended = path.pop().name
+            open_[ended] -= 1
+            if ended == name:
+                return
 
     for token in _TOKEN.finditer(page):
-        between = page[last : token.start()]
-        parts.append(between)
-        linked += len(between) if link else 0
+        if not hidden:
+            between = page[last : token.start()]
+            parts.append(between)
+            linked += len(between) if link else 0
         last = token.end()
-        name = (token[3] or "").lower()
-        if not name:
+        name, attributes = (token[3] or "").lower(), token[4] or ""
+        if hidden or not name:
+            hidden = "" if token[2] and name == hidden else hidden
+            continue
+        if name in HIDDEN:
+            hidden = name if not token[2] and not attributes.endswith("/") and ends[name] > last - 1 else ""
             continue
         if name == "a":
             link = not token[2]
         if name in INLINE:
             parts.append(" " if name == "br" else "")
             continue
-        if text := block():
-            yield tuple(path), text, linked
-        linked, link = 0, False
-        names = [p.partition(".")[0] for p in path]
+        end_block()
         if token[2]:
-            if name in names:
-                del path[len(names) - 1 - names[::-1].index(name) :]
+            if open_[name]:
+                close(name)
         elif name not in VOID:
-            if names and names[-1] == "p" or name in SELF_ENDING and names and names[-1] == name:
-                path.pop()
-            path.append(element_label(name, token[4] or ""))
-    parts.append(page[last:])
-    if text := block():
-        yield tuple(path), text, linked
+            if path[-1].name == "p" or name in SELF_ENDING and path[-1].name == name:
+                close(path[-1].name)
+            elements.append(Element(name, attributes, path[-1] if path[-1].depth < MOST_NESTED else path[-1].parent))
+            path.append(elements[-1])
+            open_[name] += 1
+    if not hidden:
+        parts.append(page[last:])
+    end_block()
+    return elements, blocks
 
 
 def page_tree(page: str) -> dict:
-    """A page as a wrapper: elements as nested nodes, with a slot for each text."""
-    root: dict = {"label": "", "kids": []}
-    for path, text, linked in text_blocks(page):
-        node = root
-        for label in path:
-            if not node["kids"] or node["kids"][-1]["label"] != label:
-                node["kids"].append({"label": label, "kids": []})
-            node = node["kids"][-1]
-        digest = hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
-        node["kids"].append({"label": "#", "kids": [], "n": 1, "chars": len(text), "linked": min(linked, len(text)), "fixed": digest})
-    return counted_once(folded(root))
-
-
-def counted_once(node: dict) -> dict:
-    """Let every slot count one page, however often it recurs there."""
-    return node | {"kids": [counted_once(k) for k in node["kids"]]} | ({"n": 1} if "n" in node else {})
-
-
-def merged(a: dict, b: dict, again: bool = False) -> dict:
-    """One node that matches what either matches. ``again``: both stand in the same page."""
-    out = {"label": a["label"], "kids": aligned(a["kids"], b["kids"])}
-    if a.get("optional") or b.get("optional"):
-        out["optional"] = True
-    if again or a.get("repeats") or b.get("repeats"):
-        out["repeats"] = True
-    if a["label"] == "#":
-        out |= {k: a[k] + b[k] for k in ("n", "chars", "linked")} | {"fixed": a["fixed"] if a["fixed"] == b["fixed"] else None}
+    """A page as a wrapper: nodes with their kinds of children, the order of these, and a slot for text."""
+    blocks = read_page(page)[1]
+    root = {"count": 1, "having": {}, "kids": {}, "order": []}
+    nodes = {"": root}
+    rows: dict[Element, list[str]] = {}
+
+    def node_of(element: Element) -> dict:
+        """The node that all elements of this kind at this place share."""
+        if element.key not in nodes:
+            above = node_of(element.parent)
+            nodes[element.key] = above["kids"][element.label] = {"count": 0, "having": {}, "kids": {}, "order": []}
+        return nodes[element.key]
+
+    whole = digest(*(text for _, text, _ in blocks))
+    before: list[Element] = []
+    for element, text, linked in blocks:
+        node = node_of(element)
+        around = [element]
+        while around[-1].parent:
+            around.append(around[-1].parent)
+        around.reverse()
+        shared = next((i for i, (a, b) in enumerate(zip(before, around, strict=False)) if a is not b), min(len(before), len(around)))
+        for entered in around[max(shared, 1) :]:
+            rows.setdefault(entered.parent, []).append(entered.label)
+        rows.setdefault(element, []).append("#")
+        before = around
+        slot = node.setdefault("slot", {"pages": 1, "chars": 0, "linked": 0, "same": [], "first": whole, "last": whole})
+        slot["chars"] += len(text)
+        slot["linked"] += linked
+        slot["same"].append(digest(element.key, text))
+    for element, labels in rows.items():
+        node = nodes[element.key]
+        node["count"] += element.parent is not None
+        node["having"] = dict(Counter(node["having"]) + Counter(set(labels)))
+        order = in_groups(labels)
+        if order != node["order"]:
+            node["order"] = aligned(node["order"], order)
+    for node in nodes.values():
+        if "slot" in node:
+            node["slot"]["same"] = sorted(set(node["slot"]["same"]))
+    return root
+
+
+def in_groups(labels: list[str]) -> list[list]:
+    """Turn a sequence of labels into groups, each ``[labels, repeats]``; what stands between two equal labels joins their group."""
+    final = {label: i for i, label in enumerate(labels)}
+    groups: list[list] = []
+    reach = -1
+    for i, label in enumerate(labels):
+        if i > reach:
+            groups.append([{}, False])
+        groups[-1][0][label] = None
+        groups[-1][1] = groups[-1][1] or final[label] > i
+        reach = max(reach, final[label])
+    return [[list(names), repeats] for names, repeats in groups]
+
+
+def aligned(a: list[list], b: list[list]) -> list[list]:
+    """Align two sequences of groups. Where their orders disagree, the groups between become one that repeats."""
+    place = {label: i for i, (labels, _) in enumerate(a) for label in labels}
+    reach = list(range(len(a)))
+    repeats = [r for _, r in a]
+    joining: dict[int, list[str]] = {}
+    behind: dict[int, list[list]] = {}
+    last = -1
+    for labels, again in b:
+        known = [place[x] for x in labels if x in place]
+        if not known:
+            behind.setdefault(last, []).append([labels, again])
+            continue
+        low, high = min(known), max(*known, last)
+        reach[low] = max(reach[low], high)
+        repeats[low] = repeats[low] or again or high > low
+        joining.setdefault(low, []).extend(x for x in labels if x not in place)
+        if low <= last:
+            # What stood between joins the group as well.
+            joining[low] += [x for own, _ in behind.pop(last, []) for x in own]
+        last = high
+    out = behind.get(-1, [])
+    until = -1
+    for i, (labels, _) in enumerate(a):
+        if i > until:
+            out.append([[], False])
+        group = out[-1]
+        until = max(until, reach[i])
+        group[0] = [*group[0], *labels, *joining.get(i, [])]
+        group[1] = group[1] or repeats[i] or bool(joining.get(i))
+        for own, again in behind.get(i, []):
+            if i < until:
+                group[0] += own
+            else:
+                out.append([own, again])
     return out
 
 
-def folded(node: dict) -> dict:
-    """Turn neighbours of one kind, and groups of up to three kinds that recur, into repeated groups."""
-    kids = [folded(k) for k in node["kids"]]
-    for size in (1, 2, 3):
-        i = 0
-        while i + 2 * size <= len(kids):
-            if [k["label"] for k in kids[i : i + size]] == [k["label"] for k in kids[i + size : i + 2 * size]]:
-                kids[i : i + 2 * size] = [merged(a, b, True) for a, b in zip(kids[i : i + size], kids[i + size : i + 2 * size], strict=True)]
-            else:
-                i += 1
-    return node | {"kids": kids}
-
-
-def aligned(a: list[dict], b: list[dict]) -> list[dict]:
-    """Align two sequences of nodes; a node that only one of them has is optional."""
-    out: list[dict] = []
-    for kind, i, j, k, m in SequenceMatcher(None, [x["label"] for x in a], [x["label"] for x in b], autojunk=False).get_opcodes():
-        if kind == "equal":
-            out += [merged(x, y) for x, y in zip(a[i:j], b[k:m], strict=True)]
-        else:
-            out += [x | {"optional": True} for x in [*a[i:j], *b[k:m]]]
+def merged(a: dict, b: dict) -> dict:
+    """One wrapper that matches what either matches."""
+    kids = a["kids"] | {label: merged(a["kids"][label], kid) if label in a["kids"] else kid for label, kid in b["kids"].items()}
+    having = dict(Counter(a["having"]) + Counter(b["having"]))
+    out = {"count": a["count"] + b["count"], "having": having, "kids": kids, "order": aligned(a["order"], b["order"])}
+    slots = [x["slot"] for x in (a, b) if "slot" in x]
+    if len(slots) == 2:
+        out["slot"] = {k: slots[0][k] + slots[1][k] for k in ("pages", "chars", "linked")} | {
+            "same": sorted(set(slots[0]["same"]) & set(slots[1]["same"])),
+            "first": min(s["first"] for s in slots), "last": max(s["last"] for s in slots)}
+    elif slots:
+        out["slot"] = slots[0]
     return out
 
 
-def is_aside(label: str) -> bool:
-    name, _, marks = label.partition(".")
-    # Classes of the whole page tell what it contains, such as a menu.
-    return name in ASIDE_TAGS or name not in ("html", "body") and bool(ASIDE_NAMES.search(marks))
+def expression(node: dict) -> str:
+    """The wrapper as text: ``#`` is a text slot, ``?`` marks what is optional and ``+`` a group that repeats."""
+    def item(label: str, alone: bool) -> str:
+        inner = "#" if label == "#" else f"<{label}>{expression(node['kids'][label])}</>"
+        return inner if alone and node["having"][label] == node["count"] else f"({inner})?"
+
+    groups = [("".join(item(label, len(labels) == 1) for label in labels), repeats) for labels, repeats in node["order"]]
+    return "".join(f"({text})+" if repeats else text for text, repeats in groups)
 
 
-@lru_cache(100_000)
-def place(path: tuple[str, ...]) -> tuple[bool, bool, str]:
-    """Whether a path lies in an aside by its tags, or by tags or names, and which of article and main is around it."""
-    tags, around = [], ""
-    aside = False
-    for label in path:
-        name = label.partition(".")[0]
-        # A header inside an article holds its heading.
-        if not (around and name == "header"):
-            aside = aside or is_aside(label)
-            tags.append(name)
-        if name == "article" or name == "main" and not around:
-            around = name
-    return not ASIDE_TAGS.isdisjoint(tags), aside, around
+def slot_evidence(wrapper: dict) -> tuple[dict[str, int], list[str]]:
+    """Texts that never change, with the number of pages that agree, and the places whose text is mostly links.
 
+    Copies of one page agree in everything, so they are no evidence.
+    """
+    constants, links = {}, []
 
-def slot_evidence(wrapper: dict) -> tuple[list[str], list[str]]:
-    """Element paths whose text is the same on all of a host's pages, and those whose text is mostly links."""
-    slots: dict[tuple[str, ...], list] = {}
+    def walk(node: dict, key: str) -> None:
+        if slot := node.get("slot"):
+            if slot["first"] != slot["last"]:
+                constants.update(dict.fromkeys(slot["same"], slot["pages"]))
+            if 2 * slot["linked"] >= slot["chars"]:
+                links.append(key)
+        for label, kid in node["kids"].items():
+            walk(kid, digest(key, label))
 
-    def walk(node: dict, path: tuple[str, ...]) -> None:
-        for kid in node["kids"]:
-            if kid["label"] != "#":
-                walk(kid, (*path, kid["label"]))
-            elif not place(path)[0]:
-                own = slots.setdefault(path, [True, 0, 0])
-                own[0] = own[0] and kid["n"] >= LEAST_PAGES_FIXED and bool(kid["fixed"])
-                own[1] += kid["chars"]
-                own[2] += kid["linked"]
+    walk(wrapper, "")
+    return constants, links
 
-    walk(wrapper, ())
-    return [json.dumps(p) for p, (fixed, _, _) in slots.items() if fixed], [json.dumps(p) for p, (_, chars, linked) in slots.items() if 2 * linked >= chars]
 
+def own_places(elements: list[Element], blocks: list[tuple[Element, str, int]], constants: dict[str, int]) -> dict[Element, str]:
+    """Elements that are no asides, each with which of article and main is around it.
 
-def main_text(page: str, fixed: set[tuple[str, ...]], links: set[tuple[str, ...]]) -> str:
+    An element that holds all of a page's articles surrounds them, whatever its
+    name. So does a form with the page's landmarks in it, and an element with a
+    loose name that holds most of the page's own text.
+    """
+    articles, landmarks, mass = Counter(), Counter(), Counter()
+    for e in reversed(elements):
+        articles[e] += e.name in ("article", "main") and not e.aside
+        if e.parent:
+            articles[e.parent] += articles[e]
+            landmarks[e.parent] += landmarks[e] + (e.name in LANDMARKS)
+    root = elements[0]
+
+    def surrounds(e: Element) -> bool:
+        return 0 < articles[e] == articles[root] and e.name not in ("article", "main")
+
+    firm: dict[Element, str] = {}
+    for e in elements:
+        if not e.parent or e.parent in firm:
+            around = firm[e.parent] if e.parent else ""
+            # A header inside an article holds its heading.
+            if not (e.name in ASIDE_TAGS and not (around and e.name == "header") or e.aside and not surrounds(e)):
+                firm[e] = "article" if e.name == "article" else around or ("main" if e.name == "main" else "")
+    for e, text, linked in blocks:
+        if e in firm and digest(e.key, text) not in constants:
+            mass[e] += len(text) - linked
+    for e in reversed(elements):
+        if e.parent:
+            mass[e.parent] += mass[e]
+    own: dict[Element, str] = {}
+    for e in elements:
+        if e in firm and (not e.parent or e.parent in own):
+            most = 2 * mass[e] > mass[root] and (e.name != "form" or bool(constants))
+            heading = e.name == "header" and firm[e]
+            if not e.loose or heading or surrounds(e) or most or e.name == "form" and landmarks[e]:
+                own[e] = firm[e]
+    return own
+
+
+def main_text(page: str, constants: dict[str, int], links: set[str]) -> str:
     """A page's main text, one block to a line.
 
     That is the text of its article or main element, unless more text stands
-    outside. Asides, lists of links and texts that never change are left out,
-    but not if they are most of what the page has.
+    outside. Asides, lists of links and texts that never change are left out.
+    The fewer pages agree in a text, the more other text there must be to give it up:
+    two pages may just share their article.
     """
-    def mass(blocks: list) -> int:
-        return sum(len(text) - min(linked, len(text)) for _, text, linked in blocks)
-
-    found = [b for b in text_blocks(page) if not place(b[0])[0]]
-    found = [b for b in found if not place(b[0])[1]] or found
-    around = {place(path)[2] for path, _, _ in found}
-    article = "article" if "article" in around else "main"
-    inside = [b for b in found if place(b[0])[2] == article and (article == "article" or b[0] not in fixed)]
-    running = [b for b in found if place(b[0])[2] == article or b[0] not in links or 2 * b[2] < len(b[1])]
-    changing = [b for b in running if b[0] not in fixed or place(b[0])[2] == "article"]
+    def mass(found: list) -> int:
+        return sum(len(text) - linked for _, text, linked in found)
+
+    elements, blocks = read_page(page)
+    own = own_places(elements, blocks, constants)
+    found = [b for b in blocks if b[0] in own]
+    article = "article" if "article" in own.values() else "main"
+    inside = [b for b in found if own[b[0]] == article]
+    running = [b for b in found if own[b[0]] == article or b[0].key not in links or 2 * b[2] < len(b[1])]
+    agreeing = {id(b): constants.get(digest(b[0].key, b[1]), 0) for b in running if own[b[0]] != "article"}
+    changing = [b for b in running if not agreeing.get(id(b))]
+    doubt = sum(len(b[1]) / max(agreeing[id(b)] - 1, 1) for b in running if agreeing.get(id(b)))
+    if mass(changing) < doubt:
+        changing = running
     if inside and 2 * mass(inside) >= mass(changing):
-        chosen = inside
-    else:
-        chosen = changing if 2 * mass(changing) >= mass(running) else running
-    return "\n".join(text for _, text, _ in chosen)
+        kept = set(map(id, changing))
+        changing = [b for b in inside if id(b) in kept]
+    return "\n".join(text for _, text, _ in changing)
 
 
 def _partial_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,27 +360,40 @@ def _partial_wrappers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
 
 
+def _merged_rows(rows: pd.DataFrame) -> dict:
+    wrapper, *others = map(json.loads, sorted(rows["wrapper"]))
+    for other in others:
+        wrapper = merged(wrapper, other)
+    return wrapper
+
+
+def _joined_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(_merged_rows(rows))]})
+
+
 def _whole_wrapper(rows: pd.DataFrame) -> pd.DataFrame:
-    trees = [json.loads(w) for w in sorted(rows["wrapper"])]
-    wrapper = trees[0]
-    for tree in trees[1:]:
-        wrapper = merged(wrapper, tree)
-    fixed, links = slot_evidence(wrapper)
-    return pd.DataFrame({"host": [rows["host"].iloc[0]], "fixed": [fixed], "links": [links], "wrapper": [json.dumps(wrapper)]})
+    wrapper = _merged_rows(rows)
+    constants, links = slot_evidence(wrapper)
+    return pd.DataFrame({
+        "host": [rows["host"].iloc[0]], "constants": [json.dumps(constants)], "links": [json.dumps(links)], "wrapper": [expression(wrapper)]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A wrapper for each host, from all of its pages (``host``, ``html``): host, wrapper, and its paths of fixed texts and of links."""
+    """A wrapper for each host, from all of its pages (``host``, ``html``): host, wrapper, and as JSON its constant texts and places of links.
+
+    Wrappers merge within each partition, then over groups of partitions, then
+    by host, so no task gets one from every partition of a large table.
+    """
     partial = pages.select("host", "html").mapInPandas(_partial_wrappers, "host string, wrapper string")
-    return partial.groupBy("host").applyInPandas(_whole_wrapper, "host string, fixed array<string>, links array<string>, wrapper string")
+    partial = partial.withColumn("part", F.spark_partition_id() % MERGED_PARTS)
+    joined = partial.groupBy("host", "part").applyInPandas(_joined_wrapper, "host string, wrapper string")
+    return joined.groupBy("host").applyInPandas(_whole_wrapper, "host string, constants string, links string, wrapper string")
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in filter(len, frames):
-        texts = [
-            main_text(page or "", *({tuple(json.loads(p)) for p in (paths if paths is not None else ())} for paths in evidence))
-            for page, *evidence in zip(frame["html"], frame["fixed"], frame["links"], strict=True)
-        ]
+        hosts = {h: (json.loads(c), set(json.loads(k))) for h, c, k in frame[["host", "constants", "links"]].drop_duplicates("host").itertuples(index=False)}
+        texts = [main_text(page or "", *hosts[host]) for page, host in zip(frame["html"], frame["host"], strict=True)]
         yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": texts, "n_chars": [len(t) for t in texts]})
 
 
@@ -255,8 +407,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    wrappers = stored(infer_wrappers(pages), "wrappers").select("host", "fixed", "links")
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "fixed", "links").mapInPandas(
+    wrappers = stored(infer_wrappers(pages), "wrappers").select("host", "constants", "links")
+    return pages.join(wrappers, "host").select("page_id", "url", "html", "host", "constants", "links").mapInPandas(
         _extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string, n_chars long")
 
 
