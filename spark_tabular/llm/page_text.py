@@ -19,6 +19,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -61,27 +62,39 @@ def digest(*parts: str) -> str:
     return hashlib.blake2b("\0".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
-class Element:
-    """An element of a page: its kind and what its names say about it.
+@lru_cache(100_000)
+def place_key(around: str, label: str) -> str:
+    """What names a place in a page: the kinds of all elements around it."""
+    return digest(around, label)
+
+
+@lru_cache(10_000)
+def kind_of(name: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's label, and whether its names firmly or loosely tell an aside.
 
     The label has the tag, the first class and what marks an aside. Ids, further
     classes and classes with digits often differ on every page.
     """
+    named = [(kind.lower(), next(filter(None, values), "")) for kind, *values in _ATTRIBUTE.findall(attributes)]
+    marks = [c for kind, value in named if kind == "class" for c in value.split() if not any(map(str.isdigit, c))][:1]
+    names = BESIDE_NAMES.sub("", " ".join(value for kind, value in named if kind in ("class", "id", "role")))
+    # Classes of the whole page tell what it contains, such as a menu.
+    aside, loose = (None, None) if name in ("html", "body") else (ASIDE_NAMES.search(names), LOOSE_NAMES.search(names))
+    if mark := aside or loose:
+        marks.append(mark[0].strip(" \t\n\r\f_-").lower())
+    return ".".join([name, " ".join(marks)]) if marks else name, bool(aside), bool(loose) or name == "form"
+
+
+class Element:
+    """An element of a page, and the one around it."""
 
     __slots__ = ("name", "parent", "label", "key", "depth", "aside", "loose")
 
     def __init__(self, name: str, attributes: str, parent: Element | None):
-        named = [(kind.lower(), next(filter(None, values), "")) for kind, *values in _ATTRIBUTE.findall(attributes)]
-        marks = [c for kind, value in named if kind == "class" for c in value.split() if not any(map(str.isdigit, c))][:1]
-        names = BESIDE_NAMES.sub("", " ".join(value for kind, value in named if kind in ("class", "id", "role")))
-        # Classes of the whole page tell what it contains, such as a menu.
-        page = name in ("", "html", "body")
-        aside, loose = (None, None) if page else (ASIDE_NAMES.search(names), LOOSE_NAMES.search(names))
-        marks += [m[0].strip(" \t\n\r\f_-").lower() for m in (aside or loose,) if m]
-        self.name, self.parent, self.label = name, parent, ".".join([name, " ".join(marks)]) if marks else name
-        self.key = digest(parent.key, self.label) if parent else ""
+        self.name, self.parent = name, parent
+        self.label, self.aside, self.loose = kind_of(name, attributes)
+        self.key = place_key(parent.key, self.label) if parent else ""
         self.depth = parent.depth + 1 if parent else 0
-        self.aside, self.loose = bool(aside), bool(loose) or name == "form"
 
 
 def read_page(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
@@ -90,7 +103,7 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]
     elements, blocks, path, open_ = [root], [], [root], Counter()
     parts: list[str] = []
     linked, link, last, hidden = 0, False, 0, ""
-    ends = {name: max((m.start() for m in re.finditer(f"</{name}", page, re.I)), default=-1) for name in HIDDEN}
+    unclosed: set[str] = set()
 
     def end_block() -> None:
         nonlocal linked, link
@@ -117,7 +130,11 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]
             hidden = "" if token[2] and name == hidden else hidden
             continue
         if name in HIDDEN:
-            hidden = name if not token[2] and not attributes.endswith("/") and ends[name] > last - 1 else ""
+            if not token[2] and not attributes.endswith("/") and name not in unclosed:
+                if re.compile(f"</{name}", re.I).search(page, last):
+                    hidden = name
+                else:
+                    unclosed.add(name)
             continue
         if name == "a":
             link = not token[2]
@@ -155,18 +172,15 @@ def page_tree(page: str) -> dict:
         return nodes[element.key]
 
     whole = digest(*(text for _, text, _ in blocks))
-    before: list[Element] = []
+    entered: set[Element] = set()
     for element, text, linked in blocks:
         node = node_of(element)
-        around = [element]
-        while around[-1].parent:
-            around.append(around[-1].parent)
-        around.reverse()
-        shared = next((i for i, (a, b) in enumerate(zip(before, around, strict=False)) if a is not b), min(len(before), len(around)))
-        for entered in around[max(shared, 1) :]:
-            rows.setdefault(entered.parent, []).append(entered.label)
+        inner = element
+        while inner.parent and inner not in entered:
+            entered.add(inner)
+            rows.setdefault(inner.parent, []).append(inner.label)
+            inner = inner.parent
         rows.setdefault(element, []).append("#")
-        before = around
         slot = node.setdefault("slot", {"pages": 1, "chars": 0, "linked": 0, "same": [], "first": whole, "last": whole})
         slot["chars"] += len(text)
         slot["linked"] += linked
@@ -174,8 +188,9 @@ def page_tree(page: str) -> dict:
     for element, labels in rows.items():
         node = nodes[element.key]
         node["count"] += element.parent is not None
-        node["having"] = dict(Counter(node["having"]) + Counter(set(labels)))
-        order = in_groups(labels)
+        for label in set(labels):
+            node["having"][label] = node["having"].get(label, 0) + 1
+        order = [[["#"], False]] if labels == ["#"] else in_groups(labels)
         if order != node["order"]:
             node["order"] = aligned(node["order"], order)
     for node in nodes.values():
@@ -239,8 +254,9 @@ def aligned(a: list[list], b: list[list]) -> list[list]:
 def merged(a: dict, b: dict) -> dict:
     """One wrapper that matches what either matches."""
     kids = a["kids"] | {label: merged(a["kids"][label], kid) if label in a["kids"] else kid for label, kid in b["kids"].items()}
-    having = dict(Counter(a["having"]) + Counter(b["having"]))
-    out = {"count": a["count"] + b["count"], "having": having, "kids": kids, "order": aligned(a["order"], b["order"])}
+    having = a["having"] | {label: a["having"].get(label, 0) + n for label, n in b["having"].items()}
+    order = a["order"] if a["order"] == b["order"] else aligned(a["order"], b["order"])
+    out = {"count": a["count"] + b["count"], "having": having, "kids": kids, "order": order}
     slots = [x["slot"] for x in (a, b) if "slot" in x]
     if len(slots) == 2:
         out["slot"] = {k: slots[0][k] + slots[1][k] for k in ("pages", "chars", "linked")} | {
@@ -275,7 +291,7 @@ def slot_evidence(wrapper: dict) -> tuple[dict[str, int], list[str]]:
             if 2 * slot["linked"] >= slot["chars"]:
                 links.append(key)
         for label, kid in node["kids"].items():
-            walk(kid, digest(key, label))
+            walk(kid, place_key(key, label))
 
     walk(wrapper, "")
     return constants, links
