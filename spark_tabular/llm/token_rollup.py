@@ -62,8 +62,14 @@ class TokenRollup:
         return True
 
     def totals(self) -> DataFrame:
-        """Documents and tokens per source, language and tokenizer version, without groups that are gone."""
-        deltas = self.spark.read.schema("source string, lang string, documents long, tokens long, tokenizer string, batch string").parquet(self.folder)
+        """Documents and tokens per source, language and tokenizer version, without groups that are gone.
+
+        Only batches that were written to their end count.
+        """
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/batch=*/_SUCCESS")
+        committed = [str(m.getPath().getParent()) for m in marks.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(marks) or []]
+        schema = "source string, lang string, documents long, tokens long, tokenizer string"
+        deltas = self.spark.read.schema(schema).parquet(*committed) if committed else self.spark.createDataFrame([], schema)
         return deltas.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents <> 0 or tokens <> 0")
 
 

@@ -257,6 +257,22 @@ def test_token_totals_follow_changes_once(spark, tokenizer, tmp_path):
     assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "v", 1, 2), (None, None, "v", 1, 0)}
 
 
+def test_token_totals_leave_out_unfinished_batches(spark, tokenizer, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path / "totals"))
+    assert rollup.totals().count() == 0
+    # Columns beyond those it reads may clash with names used inside.
+    schema = "source string, lang string, old_text string, new_text string, tokens string, sign string, side string"
+    first, second = (spark.createDataFrame([("a", "en", None, text, "x", "x", "x")] * 2, schema) for text in ("one two", "three"))
+    rollup.apply("1", first, tokenizer, "v")
+    rollup.apply("2", second, tokenizer, "v")
+    rollup.apply("3", first.where("false"), tokenizer, "v")
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v", 4, 6)]
+    (tmp_path / "totals" / "batch=2" / "_SUCCESS").unlink()
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v", 2, 4)]
+    assert rollup.apply("2", second, tokenizer, "v")
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v", 4, 6)]
+
+
 def test_empty_tables(spark, docs, tokenizer):
     none = docs.where("false")
     model = fit_language_model(none, F.lit(True))
