@@ -20,8 +20,21 @@ from spark_tabular.llm.repeated_passages import remove_repeated_passages
 from spark_tabular.llm.tables import read_corpus, stored
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Give rows that have no doc_id, or share one, a new id below all others, so that later stages judge them one by one."""
+    shared = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_shared"))
+    if shared.isEmpty():
+        return docs
+    lowest = docs.agg(F.least(F.min("doc_id"), F.lit(0))).first()[0] or 0
+    marked = docs.join(shared.withColumn("_new", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_shared")), "left")
+    own = F.when(F.col("_new"), F.lit(lowest - 1) - F.monotonically_increasing_id()).otherwise(F.col("doc_id"))
+    # Written once, as a task that runs again may number its rows otherwise.
+    return stored(marked.select(*[own.alias(c) if c == "doc_id" else F.col(c) for c in docs.columns]), "own-ids")
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told; without any known language to learn from, all stay."""
+    docs = with_own_ids(docs)
     model = fit_language_model(docs, ~held_out())
     if not model.languages:
         return docs

@@ -1,11 +1,12 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that is to give r times its own size contributes floor(r) certain
-copies of every document and, for the fraction left, a sample: documents are
-ranked by their random odds divided by their inclusion odds and taken in that
-order until the source's target is met to the word, so the last one counts
-only in part. Ranks are cut into buckets by their random number, whose totals
-find each source's last bucket; only documents of that bucket are sorted.
+copies of every document and, for the fraction left, a sample in which longer
+documents are likelier: a document's chance of inclusion grows with the square
+root of its size. Documents are ranked by their random odds divided by their
+inclusion odds and taken in that order until the source's target is met to the
+word, so the last one counts only in part. Ranks are cut into buckets, whose
+totals find each source's last one; only documents of that bucket are sorted.
 """
 
 from __future__ import annotations
@@ -62,10 +63,13 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     and give nothing.
     """
     sized = stored(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
+    # Whole numbers add up alike in any order.
+    pull = F.round(F.sqrt("size") * 1000).cast("long")
+    sources = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("docs"), F.sum((F.col("size") * pull).cast("decimal(20,0)")).cast("double").alias("pulled"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("docs") / BUCKET_DOCS))
     targets = stored(
-        source_targets(sources, weights, most).join(sources.select(F.col("source").alias("s"), buckets.alias("buckets")), F.col("source").eqNullSafe(F.col("s"))).drop("s"),
+        source_targets(sources, weights, most).join(sources.select(F.col("source").alias("s"), "pulled", buckets.alias("buckets")), F.col("source").eqNullSafe(F.col("s"))).drop("s"),
         "targets",
     )
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -73,9 +77,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     drawn = sized.withColumnRenamed("source", "s").join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("s").withColumns({
         "copies": F.floor(rate), "share": rate - F.floor(rate), "random": random,
     })
-    odds = (F.col("random") / (1 - F.col("random"))) / (F.col("share") / (1 - F.col("share")))
-    # Within a source the inclusion odds are one number, so buckets of the random number keep the order of the ranks.
-    ranked = drawn.withColumns({"rank": F.when(F.col("share") > 0, odds), "bucket": F.floor(F.col("random") * F.col("buckets"))})
+    # Chances by which the sample's expected size is the part of the target that whole copies leave.
+    chance = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.when(F.col("pulled") > 0, F.col("share") * F.col("source_size") * pull / F.col("pulled")).otherwise(0.0)))
+    odds = (F.col("random") / (1 - F.col("random"))) / (chance / (1 - chance))
+    # Most samples end near a rank of 1, which lies where these buckets are narrow.
+    ranked = drawn.withColumn("rank", odds).withColumn("bucket", F.floor(F.col("rank") / (1 + F.col("rank")) * F.col("buckets")))
 
     totals = ranked.groupBy("source", "bucket").agg(
         F.sum("size").alias("in_bucket"), F.first(F.round("target") - F.col("copies") * F.col("source_size")).cast("long").alias("wanted"))
