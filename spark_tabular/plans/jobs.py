@@ -62,6 +62,7 @@ from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import BASELINE, BASELINE_FILLED, COMPACT, FULL, Preparation, detect_listing_flags
 from spark_tabular.plans.workflows import (
     compare_models,
+    compare_preparations,
     complete_case_regression,
     cross_validate,
     holdout_auc,
@@ -594,6 +595,11 @@ def cross_validate_pca_selection(spark: SparkSession, folder: str) -> DataFrame:
     return cross_validate(_listings(spark, folder), FULL, k_pca=20, k_best=10, folds=10, seed=2023)
 
 
+def compare_preparations_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline, full, compact and PCA forms ranked by ROC area on a fifth of the labelled listings."""
+    return compare_preparations(_listings(spark, folder))
+
+
 def compare_models_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Own PCA, linear and logistic fits against established solvers on an 80/20 holdout."""
     return compare_models(_listings(spark, folder))

@@ -8,6 +8,7 @@ score. Scored rows are written with Spark's parallel CSV writer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,10 +35,19 @@ from spark_tabular.operators.models import (
 from spark_tabular.operators.scale import fit_standardizer
 from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.plans import listings as L
-from spark_tabular.plans.recipes import FULL, Preparation, PreparedModel, Recipe
+from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, FULL, Preparation, PreparedModel, Recipe
 from spark_tabular.session import checkpoint_root
 
 
+# The ways to train and score listings that the library offers, as arguments of train_and_score.
+FORMS = {
+    "baseline": {"recipe": BASELINE_FILLED},
+    "full": {"recipe": FULL},
+    "compact": {"recipe": COMPACT},
+    "pca": {"recipe": BASELINE_FILLED, "steps": 3000, "k_pca": 42},
+}
+
+
 def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, align: bool | None = None, key: str = L.KEY) -> DataFrame:
     """Score-side features bound by name to the training features.
 
@@ -123,6 +133,28 @@ def holdout_auc(df: DataFrame, recipe: Recipe | str = FULL, test_size: float = 0
         [(n_train, labels.count(), found[0]["auc"] if found else None)], "n_train bigint, n_test bigint, auc double")
 
 
+def compare_preparations(df: DataFrame, forms: dict[str, dict] = FORMS, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """(preparation, auc, rank): which form of train-and-score does best on listings that none of them has seen.
+
+    All forms train and score on the same two sides of one split. Their scores
+    are ranked together, in one sort by form and score. Forms of equal area
+    share the smaller rank; without both classes on the test side, area and
+    rank are null.
+    """
+    sided = df.withColumn("side", side_expr(L.KEY, test_size, seed))
+    train, test = (sided.where(F.col("side") == s).drop("side") for s in ("train", "test"))
+    labels = dedupe_by_key(test.select(L.KEY, L.LABEL), L.KEY)
+    scored = [
+        train_and_score(train, test.drop(L.LABEL), align=True, **options).select(L.KEY, F.col("expensive").alias("p"), F.lit(name).alias("preparation"))
+        for name, options in forms.items()
+    ]
+    joined = reduce(DataFrame.unionByName, scored).join(labels, L.KEY)
+    areas = {r["group"]: r["auc"] for r in grouped_auc(joined, L.LABEL, "p", "preparation")}
+    known = [a for a in areas.values() if a is not None]
+    rows = [(name, area, None if area is None else 1 + sum(a > area for a in known)) for name in forms for area in [areas.get(name)]]
+    return df.sparkSession.createDataFrame(rows, "preparation string, auc double, rank int")
+
+
 def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20, k_best: int = 10,
                    folds: int = 10, seed: int = 2023, rate: float = 0.1, steps: int = 1000) -> DataFrame:
     """Per-fold ROC area after preparation, PCA and univariate selection.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spark_tabular.operators.encode import one_hot_categories
 from spark_tabular.operators.linalg import correlation_matrix, f_scores, fit_pca, select_k_best
 from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, PreparedModel, Preparation
-from spark_tabular.plans.workflows import complete_case_regression, holdout_auc, train_and_score
+from spark_tabular.plans.workflows import compare_preparations, complete_case_regression, holdout_auc, train_and_score
 from spark_tabular.sources.tables import read_parquet_table
 from spark_tabular.streaming.feed import read_feed
 from spark_tabular.streaming.jobs import dedupe_scrapes, score_scrapes, stream_dedupe_scrapes, validate_scrapes
@@ -75,6 +75,20 @@ def test_holdout_covers_all_listings(spark, sf_small):
     assert row.n_train + row.n_test == df.select("id").distinct().count() and 0 <= row.auc <= 1
 
 
+def test_preparations_compete_on_one_holdout(spark, sf_small):
+    df = read_parquet_table(spark, sf_small, "listings")
+    forms = {"compact": {"recipe": COMPACT, "steps": 3}, "again": {"recipe": COMPACT, "steps": 3}, "untrained": {"recipe": COMPACT, "steps": 0},
+             "components": {"recipe": BASELINE_FILLED, "steps": 3, "k_pca": 2}}
+    found = {r.preparation: r for r in compare_preparations(df, forms).collect()}
+    assert list(found) == list(forms)
+    assert found["compact"].auc == pytest.approx(holdout_auc(df, COMPACT, steps=3).first().auc)
+    assert found["untrained"].auc == 0.5 and found["again"].rank == found["compact"].rank
+    for row in found.values():
+        assert row.rank == 1 + sum(other.auc > row.auc for other in found.values())
+    cheap = df.withColumn("expensive", F.when(F.col("id") == df.agg(F.min("id")).first()[0], F.col("expensive")).otherwise(F.lit(0)).cast(df.schema["expensive"].dataType))
+    assert {(r.auc, r["rank"]) for r in compare_preparations(cheap, {"compact": forms["compact"]}).collect()} == {(None, None)}
+
+
 def test_complete_case_weights_match_numpy(spark):
     x = np.random.default_rng(2).normal(size=(50, 2))
     y = x @ [2.0, -1.0] + 3
