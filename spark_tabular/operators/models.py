@@ -4,12 +4,14 @@
   matrix of [x, 1] and its products with y: one pass over the data, then the
   fixed-step iteration (or the normal equations) runs on that small matrix
   and gives the same iterate as the row-wise form.
-* Logistic descent has no such summary: every step needs a pass. The design
-  matrix is packed into NumPy blocks where its rows lie, persisted and
-  checkpointed to the shared checkpoint folder (so a lost executor re-reads
-  blocks instead of replaying the preparation); each step sends the current
-  weights to the blocks and sums d + 2 numbers per model back with a tree
-  reduction. Several models (one per cross-validation fold) share each pass.
+* Logistic descent has no such summary: every step needs the gradient over all
+  rows. The design matrix is packed into NumPy blocks, spread evenly, persisted
+  and checkpointed to the shared checkpoint folder (so a lost executor re-reads
+  blocks instead of replaying the preparation). One pass gives the gradients of
+  many steps: it takes them at a predicted course of the weights, which is
+  corrected until it is the descent's own. So the number of passes hardly grows
+  with that of steps. Several models (one per cross-validation fold) share each
+  pass.
 * The converged comparison models (L2-penalised and plain maximum
   likelihood) use Newton steps with a line search over the same blocks.
 """
@@ -132,15 +134,14 @@ class LeastSquares:
 class DesignBlocks:
     """The rows of (features, label, group) as persisted NumPy blocks.
 
-    Rows are packed into blocks in the tasks that read them: nothing is
-    shuffled or counted beforehand. Where the whole design would fill only a
-    few blocks, tasks are merged, so that a step starts no more tasks than it
-    needs. Columns must be complete; ``group`` (an integer column such as a
-    fold number) is optional.
+    Rows are packed into blocks in the tasks that read them, and the blocks are
+    dealt out evenly, as a table may lie in few files. A small design becomes a
+    single block. Columns must be complete; ``group`` (an integer column such as
+    a fold number) is optional.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, group: str | None = None,
-                 block_bytes: int = 16 << 20, checkpoint: bool = True):
+                 block_bytes: int = 1 << 20, checkpoint: bool = True):
         self.features = list(features)
         self.d = len(self.features)
         spark = df.sparkSession
@@ -159,13 +160,12 @@ class DesignBlocks:
                 return pa.RecordBatch.from_pydict({"blk": [buf.getvalue()]}, schema=pa.schema([("blk", pa.binary())]))
 
             held, size = [], 0
-            for b in batches:
+            for b in (b.slice(i, most) for b in batches for i in range(0, b.num_rows, most)):
                 if size and size + b.num_rows > most:
                     yield packed(held)
                     held, size = [], 0
-                if b.num_rows:
-                    held.append(np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(cols)]))
-                    size += b.num_rows
+                held.append(np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(cols)]))
+                size += b.num_rows
             if held:
                 yield packed(held)
 
@@ -187,7 +187,12 @@ class DesignBlocks:
         if self.n == 0:
             packed.unpersist()
             raise ValueError("no training rows")
-        blocks = packed.coalesce(min(packed.getNumPartitions(), math.ceil(self.n / most))).mapPartitions(stacked)
+        tasks = min(math.ceil(self.n / most), 4 * default_parallelism(spark))
+        if tasks == 1:
+            spread = packed.coalesce(1)
+        else:
+            spread = packed.zipWithIndex().map(lambda block: (block[1], block[0])).partitionBy(tasks).values()
+        blocks = spread.mapPartitions(stacked)
         blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if checkpoint:
             checkpoint_root(spark)
@@ -200,41 +205,34 @@ class DesignBlocks:
         """Sum of ``fn(block)`` over all blocks (NumPy arrays), tree-combined."""
         return self.blocks.map(fn).treeReduce(np.add, depth=2)
 
-    def iterate(self, step, state, steps: int):
-        """``state`` after ``steps`` rounds of ``state = step(reduce, state)``.
-
-        ``reduce`` sums a function over all blocks. Several blocks exchange their
-        sums in a job for each round. A single block has nothing to exchange:
-        all rounds run in the task that holds it.
-        """
-        if self.count == 1:
-            def run(block):
-                found = state
-                for _ in range(steps):
-                    found = step(lambda fn: fn(block), found)
-                return found
-
-            return self.blocks.map(run).first()
-        for _ in range(steps):
-            state = step(self.reduce, state)
-        return state
-
     def release(self) -> None:
         self.blocks.unpersist()
 
 
-def _logistic_gradient(m: np.ndarray, w: np.ndarray, b: np.ndarray, d: int, masked: bool, bound: float):
-    x, y, g = m[:, :d], m[:, d], m[:, d + 1]
-    z = np.clip(x @ w.T + b, -bound, bound)
-    e = 1.0 / (1.0 + np.exp(-z)) - y[:, None]
-    k = w.shape[0]
-    if masked:
-        keep = g[:, None] != np.arange(k)[None, :]
-        e = e * keep
-        cnt = keep.sum(axis=0).astype(float)
-    else:
-        cnt = np.full(k, float(len(y)))
-    return np.concatenate([(e.T @ x).ravel(), e.sum(axis=0), cnt])
+def _course_terms(m: np.ndarray, points: np.ndarray, curved: bool, d: int, masked: bool, bound: float) -> np.ndarray:
+    """Per model: the rows, the summed log losses' gradient at each of its points and, if ``curved``, the Hessian there."""
+    x, y, g = np.column_stack([m[:, :d], np.ones(len(m))]), m[:, d], m[:, d + 1]
+    longest = np.sqrt(np.max(np.einsum("ij,ij->i", x, x)))
+    found = []
+    for k, weights in enumerate(points):
+        keep = (g != k).astype(float) if masked else np.ones(len(m))
+        kept = x * keep[:, None]
+        within = longest * np.sqrt(np.max(np.einsum("ij,ij->i", weights, weights))) <= bound
+        gradients, hessians = np.tile(-(y @ kept), (len(weights), 1)), np.zeros((len(weights) if curved else 0, d + 1, d + 1))
+        few = max(64, (1 << 18) // len(weights))  # rows whose probabilities stay in the processor's cache
+        for i in range(0, len(m), few):
+            part, counted = x[i: i + few], kept[i: i + few]
+            p = part @ -weights.T
+            if not within:
+                np.clip(p, -bound, bound, out=p)
+            np.exp(p, out=p)
+            p += 1.0
+            np.reciprocal(p, out=p)
+            for hessian, q in zip(hessians, p.T):
+                hessian += (part * (q * (1.0 - q))[:, None]).T @ counted
+            gradients += p.T @ counted
+        found += [[keep.sum()], gradients.ravel(), hessians.ravel()]
+    return np.concatenate(found)
 
 
 class LogisticGD:
@@ -243,26 +241,82 @@ class LogisticGD:
     Weights and bias start at 0; each step uses the same residuals for both:
     e = sigma(clip(Xw + b)) - y, w -= rate X^T e / n, b -= rate mean(e). No
     penalty and no stopping test: the result is the iterate after T steps.
+
+    The iterates are found many at a time. A course of weights is predicted from
+    gradient and Hessian at its start. Each pass then measures how far every step
+    of the course is from a descent step over all rows, and Hessians at a few
+    places tell how to correct all steps at once. The course is taken when a
+    correction leaves no step more than ``tol`` off. Where it doesn't settle, as
+    with a rate too large for the data, a shorter one is tried, down to one step.
     """
 
-    def __init__(self, rate: float = 0.1, steps: int = 1000, bound: float = 500.0):
-        self.rate, self.steps, self.bound = rate, steps, bound
+    def __init__(self, rate: float = 0.1, steps: int = 1000, bound: float = 500.0, tol: float = 1e-11):
+        self.rate, self.steps, self.bound, self.tol = rate, steps, bound, tol
 
     def fit_blocks(self, blocks: DesignBlocks, models: int = 1, masked: bool = False) -> list[LinearModel]:
         """``models`` fits at once; with ``masked``, model k skips rows of group k."""
-        d, rate, bound = blocks.d, self.rate, self.bound
-
-        def step(reduce, state):
-            w, b = state
-            s = reduce(lambda m: _logistic_gradient(m, w, b, d, masked, bound))
-            gw = s[: models * d].reshape(models, d)
-            gb = s[models * d: models * d + models]
-            cnt = s[models * d + models:]
-            cnt = np.where(cnt > 0, cnt, 1.0)
-            return w - rate * gw / cnt[:, None], b - rate * gb / cnt
-
-        w, b = blocks.iterate(step, (np.zeros((models, d)), np.zeros(models)), self.steps)
-        return [LinearModel(blocks.features, [float(x) for x in w[k]], float(b[k])) for k in range(models)]
+        d = blocks.d
+        # A pass returns all points of the course, and some Hessians; very wide designs go step by step.
+        most = max(1, (1 << 19) // (models * (d + 1))) if models * (d + 1) ** 2 <= 1 << 20 else 1
+        weights, left, length = np.zeros((models, d + 1)), self.steps, most
+        while left and not np.isnan(weights).any():  # a missing value never leaves the weights again
+            length = min(length, left, most)
+            reached = self._course(blocks, weights, length, masked)
+            if reached is None:
+                length = most = length // 8 if length >= 64 else 1
+            else:
+                weights, left, length = reached, left - length, 2 * length
+        return [LinearModel(blocks.features, [float(x) for x in w[:d]], float(w[d])) for w in weights]
+
+    def _terms(self, blocks: DesignBlocks, points: np.ndarray, curved: bool, masked: bool):
+        """Mean gradients and Hessians at each model's points."""
+        d, bound = blocks.d, self.bound
+        models, n, size = points.shape
+        sums = blocks.reduce(lambda m: _course_terms(m, points, curved, d, masked, bound)).reshape(models, -1)
+        means = sums[:, 1:] / np.maximum(sums[:, :1], 1.0)
+        return means[:, : n * size].reshape(points.shape), means[:, n * size:].reshape(models, -1, size, size)
+
+    def _course(self, blocks: DesignBlocks, start: np.ndarray, length: int, masked: bool) -> np.ndarray | None:
+        """The weights ``length`` steps after ``start``; None if the course doesn't settle."""
+        steps = np.arange(length)
+        # Weights change less and less, so places and the shares between them go by the logarithm of the step.
+        places = np.unique(np.geomspace(1, length, 24).round().astype(int)) - 1
+        course = np.repeat(start[:, None], length + 1, axis=1)
+        before = math.inf
+        for at in (steps[:1], places, places, places, *[steps] * 8):
+            complete = len(at) == length
+            curved = length > 1 and at is not steps
+            gradients, found = self._terms(blocks, course[:, at], curved, masked)
+            if length == 1:
+                return start - self.rate * gradients[:, 0]
+            if curved:
+                hessians, known = found, at
+            off = gradients - (course[:, at] - course[:, at + 1]) / self.rate
+            if not complete:
+                off = np.stack([np.stack([np.interp(np.log1p(steps), np.log1p(at), c) for c in o.T], axis=1) for o in off])
+            correction = self._correction(off, hessians, np.interp(np.log1p(steps), np.log1p(known), np.arange(len(known))))
+            course += correction
+            change = np.abs(correction).max() / max(1.0, np.abs(course).max())
+            if not np.isfinite(change) or (complete and change > self.tol and change > before / 2):
+                return None
+            if complete:
+                # The next correction would be smaller by the same factor again.
+                if change * min(1.0, change / before if before < math.inf else 1.0) <= self.tol:
+                    return course[:, -1]
+                before = change
+        return None
+
+    def _correction(self, off: np.ndarray, hessians: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """What to add to each point so that all steps agree with their gradients, to first order."""
+        models, length, size = off.shape
+        out = np.zeros((models, length + 1, size))
+        low = place.astype(int)
+        high, share = np.minimum(low + 1, hessians.shape[1] - 1), place - low
+        with np.errstate(over="ignore", invalid="ignore"):
+            for s in range(length):
+                hessian = (1.0 - share[s]) * hessians[:, low[s]] + share[s] * hessians[:, high[s]]
+                out[:, s + 1] = out[:, s] - self.rate * (off[:, s] + (hessian @ out[:, s, :, None])[..., 0])
+        return out
 
     def fit(self, df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
         blocks = DesignBlocks(df, features, label)

@@ -1,7 +1,7 @@
 """End-to-end workflows: train and score, cross-validate, compare, regress.
 
 Each workflow is a handful of Spark jobs: the preparation's aggregate
-passes, one pass per descent step over persisted blocks, and projections to
+passes, a few passes over persisted blocks for the descent, and projections to
 score. Scored rows are written with Spark's parallel CSV writer.
 """
 

@@ -87,6 +87,27 @@ def test_one_block_and_many_give_the_same_descent(spark):
     assert np.allclose(found[0].weights, found[1].weights, atol=1e-12) and found[0].intercept == pytest.approx(found[1].intercept, abs=1e-12)
 
 
+@pytest.mark.parametrize(("rate", "steps", "passes"), [(0.1, 1000, 12), (8.0, 30, 60)])
+def test_descent_needs_few_passes(spark, monkeypatch, rate, steps, passes):
+    """Many steps share a pass; a rate too large for the data still gives the iterates of single steps."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(600, 2)) @ [[1.0, 0.6], [0.0, 0.8]]
+    y = (x[:, 0] > rng.normal(size=600)).astype(float)
+    design, weights = np.column_stack([x, np.ones(600)]), np.zeros(3)
+    for _ in range(steps):
+        weights = weights - rate * design.T @ (1 / (1 + np.exp(-design @ weights)) - y) / 600
+
+    taken = []
+    reduce = DesignBlocks.reduce
+    monkeypatch.setattr(DesignBlocks, "reduce", lambda self, fn: taken.append(1) or reduce(self, fn))
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y, strict=True)], "a double, b double, y double").repartition(3)
+    blocks = DesignBlocks(df, ["a", "b"], "y", block_bytes=4096)
+    model = LogisticGD(rate, steps).fit_blocks(blocks)[0]
+    blocks.release()
+    assert blocks.count > 1 and len(taken) <= passes
+    assert np.allclose([*model.weights, model.intercept], weights, atol=1e-9)
+
+
 def test_line_search_converges_where_full_steps_diverge(spark):
     x = [[1, 2], [-3, -4], [-2, -1], [-7, -4], [0, 2], [0, 9], [-4, 8], [0, 1], [-211, -1], [2, 4]]
     y = [1, 0, 0, 0, 0, 1, 1, 1, 0, 1]
