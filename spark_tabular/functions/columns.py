@@ -19,8 +19,8 @@ BLANK_PATTERN = r"(?U)^\s*$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# One quoted string in either quote style, with backslash escapes.
-_QUOTED = r"""(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
+# One quoted string in either quote style, with backslash escapes. Text between escapes is matched in one run, not by character.
+_QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
 # A list literal of quoted strings: [], ['a'], ["a, b", 'c'], a trailing comma.
 LIST_PATTERN = (
     r"^\s*+\[\s*+(?:" + _QUOTED + r"(?:\s*+,\s*+" + _QUOTED + r")*+\s*+,?)?\s*+\]\s*+$"
@@ -197,9 +197,12 @@ def list_length(c: Column | str) -> Column:
     """
     c = _col(c)
     quoted = F.regexp_extract_all(c, F.lit(_QUOTED), F.lit(0))
+    # Without single quotes, every two double quotes that no backslash escapes are an element.
+    bare = F.replace(F.replace(c, F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
+    pairs = (F.length(bare) - F.length(F.replace(bare, F.lit('"'), F.lit("")))) / 2
     return (
         F.when(c.isNull(), F.lit(0).cast("long"))
-        .when(is_list_literal(c), F.size(quoted).cast("long"))
+        .when(is_list_literal(c), F.when(c.contains("'"), F.size(quoted).cast("long")).otherwise(pairs.cast("long")))
     )
 
 

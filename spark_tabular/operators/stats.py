@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_tabular.operators.frame import double_columns, to_long
+from spark_tabular.session import wide_rows
 
 # The block functions below run on executors; ship them by value so workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,11 +79,13 @@ def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, dict[str, float | N
             yield pa.RecordBatch.from_pydict({"moments": pa.array([total.ravel()], pa.list_(pa.float64()))})
 
     values = df.select(*[F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)])
-    parts = values.mapInArrow(partial, "moments array<double>").rdd.map(lambda r: np.array(r["moments"]).reshape(5, -1))
     empty = np.zeros((5, len(cols)))
     empty[3:] = np.nan
+    with wide_rows(df.sparkSession):
+        parts = values.mapInArrow(partial, "moments array<double>").rdd.map(lambda r: np.array(r["moments"]).reshape(5, -1))
+        total = parts.treeAggregate(empty, _merged, _merged)
     out = {}
-    for c, (n, mean, squares, low, high) in zip(cols, parts.treeAggregate(empty, _merged, _merged).T.tolist()):
+    for c, (n, mean, squares, low, high) in zip(cols, total.T.tolist()):
         if low == high:
             mean, squares = low, 0.0  # not the rounding error of a sum
         out[c] = {
@@ -112,7 +115,7 @@ class _Search:
         return (self.n - 1) // 2, self.n // 2
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000, max_bracket: int = 10000) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 1000, max_bracket: int = 10000) -> dict[str, float | None]:
     """Exact median of each column; an even count averages the middle two.
 
     A sketch gives every column a range around its middle. Ends that are equal are

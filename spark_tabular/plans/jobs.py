@@ -523,13 +523,13 @@ def complete_case_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def _prepared(spark: SparkSession, folder: str, recipe) -> DataFrame:
     df = _listings(spark, folder)
-    return Preparation(recipe).fit(df).transform(df, keep=[L.KEY, L.LABEL])
+    return Preparation(recipe).fit_transform(df)[1]
 
 
 def _prepared_with_gaps(spark: SparkSession, folder: str, recipe) -> DataFrame:
     """The recipe's features even where some stay missing (those cells are null)."""
     df = _listings(spark, folder)
-    return Preparation(replace(recipe, require_complete=False)).fit(df).transform(df, keep=[L.KEY, L.LABEL])
+    return Preparation(replace(recipe, require_complete=False)).fit_transform(df)[1]
 
 
 def prepare_features_full(spark: SparkSession, folder: str) -> DataFrame:

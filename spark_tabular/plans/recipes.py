@@ -50,6 +50,7 @@ from spark_tabular.operators.frame import NUMERIC_TYPES, drop_columns, nan_to_nu
 from spark_tabular.operators.scale import min_max_expr, standard_expr
 from spark_tabular.operators.stats import exact_medians, modes, moments
 from spark_tabular.plans import listings as L
+from spark_tabular.session import settled
 
 RATES = ["host_response_rate", "host_acceptance_rate"]
 VERIFY_PREFIX = "host_verification_"
@@ -241,7 +242,9 @@ class PreparedModel:
     def transform(self, df: DataFrame, keep: Sequence[str] = (L.KEY, L.LABEL)) -> DataFrame:
         """keep... + the training features, standardized, in training order."""
         keep = [c for c in keep if c in df.columns]
-        base = self.unscaled(df, keep)
+        return self._scaled(self.unscaled(df, keep), keep)
+
+    def _scaled(self, base: DataFrame, keep: Sequence[str]) -> DataFrame:
         missing = [c for c in self.features if c not in base.columns]
         if missing:
             raise KeyError(f"features of the training table are absent here: {missing}")
@@ -278,10 +281,17 @@ class Preparation:
         ``like`` gives the flags, tokens and categories instead, so that features
         agree; whatever a row lacks of them is 0.
         """
+        return self.fit_transform(df, like)[0]
+
+    def fit_transform(self, df: DataFrame, like: PreparedModel | None = None) -> tuple[PreparedModel, DataFrame]:
+        """What ``fit`` learns from ``df``, and key, label and features of ``df`` as ``transform`` gives them.
+
+        Text is parsed once: every statistic and the features are taken from the stored outcome.
+        """
         r = self.recipe
         model = PreparedModel(r)
         keep = [c for c in (self.key, self.label) if c in df.columns]
-        cleaned = model._cleaned(df, keep)
+        cleaned = settled(model._cleaned(df, keep), "preparation")
         cleaned_cols = set(cleaned.columns)
         # Level 1: fill values, flag counts, tokens and categories (independent of each other).
         median_cols = [c for c in (*r.median_fill, *(RATES if r.parse_rates else ())) if c in cleaned_cols]
@@ -309,7 +319,7 @@ class Preparation:
         incomplete = [c for c in model.features if found[c]["n"] < model.rows]
         if incomplete and r.require_complete:
             raise IncompleteFeaturesError(incomplete)
-        return model
+        return model, model._scaled(features_df, keep)
 
 
 def detect_listing_flags(df: DataFrame) -> list[str]:

@@ -36,7 +36,6 @@ from spark_tabular.operators.scale import fit_standardizer
 from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, FULL, Preparation, PreparedModel, Recipe
-from spark_tabular.session import checkpoint_root
 
 
 # The ways to train and score listings that the library offers, as arguments of train_and_score.
@@ -61,11 +60,11 @@ def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, al
     if not refit:
         return train_prep.transform(score, keep=[key])
     align = train_prep.recipe.align if align is None else align
-    own = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit(score, like=train_prep if align else None)
+    own, features = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit_transform(score, like=train_prep if align else None)
     missing = [c for c in train_prep.features if c not in own.features]
     if missing:
         raise KeyError(f"training features absent from the scoring table: {missing}")
-    return own.transform(score, keep=[key]).select(key, *train_prep.features)
+    return features.select(key, *train_prep.features)
 
 
 def restandardized(pca: PCAModel, df: DataFrame) -> PCAModel:
@@ -76,20 +75,12 @@ def restandardized(pca: PCAModel, df: DataFrame) -> PCAModel:
     return PCAModel(pca.columns, means, scales, pca.eigenvalues, pca.vectors, pca.n)
 
 
-def _settled(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def fit_scorer(train: DataFrame, recipe: Recipe | str = FULL, rate: float = 0.1, steps: int = 1000,
                k_pca: int | None = None):
     """Preparation, optional PCA and logistic model, all fitted on ``train``."""
-    prep = Preparation(recipe).fit(train)
-    x = prep.transform(train, keep=[L.KEY, L.LABEL])
+    prep, x = Preparation(recipe).fit_transform(train)
     features, pca = prep.features, None
     if k_pca:
-        # Every component reads every feature: written once, features are not computed anew for each.
-        x = _settled(x)
         pca = fit_pca(x, prep.features, k_pca, scale=True)
         x = pca.transform(x, keep=[L.KEY, L.LABEL])
         features = [f"pc{j + 1}" for j in range(pca.k)]
@@ -113,7 +104,6 @@ def train_and_score(train: DataFrame, score: DataFrame, recipe: Recipe | str = F
             pca.loadings(train.sparkSession).write.mode("overwrite").parquet(f"{store}/loadings")
     xs = prepare_scoring(prep, score, refit, align)
     if pca is not None:
-        xs = _settled(xs)
         xs = (restandardized(pca, xs) if refit else pca).transform(xs, keep=[L.KEY])
     scored = xs.select(L.KEY, model.probability().alias("expensive"))
     return dedupe_by_key(scored, L.KEY)
@@ -164,8 +154,7 @@ def cross_validate(df: DataFrame, recipe: Recipe | str = FULL, k_pca: int = 20,
     same passes: each row's gradient is masked out of its own fold's model.
     """
     spark = df.sparkSession
-    prep = Preparation(recipe).fit(df)
-    x = prep.transform(df, keep=[L.KEY, L.LABEL])
+    prep, x = Preparation(recipe).fit_transform(df)
     pca, scores = fit_pca_with_label(x, prep.features, L.LABEL, k_pca, scale=True)
     chosen = select_k_best(scores, k_best)
     pcs = pca.transform(x, keep=[L.KEY, L.LABEL])
@@ -205,8 +194,8 @@ def compare_models(df: DataFrame, recipe: Recipe | str = FULL, test_size: float
     from pyspark.ml.regression import LinearRegression
 
     spark = df.sparkSession
-    prep = Preparation(recipe).fit(df)
-    x = prep.transform(df, keep=[L.KEY, L.LABEL]).withColumn("side", side_expr(L.KEY, test_size, seed))
+    prep, x = Preparation(recipe).fit_transform(df)
+    x = x.withColumn("side", side_expr(L.KEY, test_size, seed))
     x = x.persist()
     feats = prep.features
     train, test = x.where(F.col("side") == "train"), x.where(F.col("side") == "test")

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -38,6 +40,33 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def wide_rows(spark: SparkSession) -> Iterator[None]:
+    """For passes over many computed columns.
+
+    Spark puts them all in one function. HotSpot interprets functions of over
+    8000 bytes instead of compiling them; with this limit Spark splits them.
+    """
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "8000")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def settled(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once: written to a fresh run folder and read back, by column."""
+    path = f"{run_folder(df.sparkSession, job)}/rows"
+    with wide_rows(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

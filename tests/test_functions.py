@@ -71,3 +71,9 @@ def test_clip_keeps_null_and_classify(spark):
 def test_list_parsing_stays_native(spark, text):
     plan = one_col(spark, [text]).select(list_length("v"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_list_length_with_escaped_quotes(spark):
+    # Made-up list cells, the last one without an end.
+    vals = ['["a\\"b", "c"]', '["a\\\\", "b"]', '["a\\\\\\"", "b", "\\\\\\\\"]', '["it\'s", "a\\"b"]', "['\"', 'b\\'']", '["a", ]', '["a\\"]']
+    assert apply(spark, vals, list_length) == [2, 2, 3, 2, 2, 1, None]

@@ -57,6 +57,19 @@ def test_train_and_score_matches_numpy(spark, sf_small, refit):
     assert found == pytest.approx(want)
 
 
+def test_training_reads_its_table_once(spark, sf_small):
+    train, score = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("listings", "new_listings"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    train_and_score(train.mapInArrow(counted, train.schema), score, steps=2).collect()
+    assert read.value == train.count()
+
+
 def test_baseline_components_are_stored(spark, sf_small, tmp_path):
     train, new = read_parquet_table(spark, sf_small, "listings"), read_parquet_table(spark, sf_small, "new_listings")
     scored = train_and_score(train, new, BASELINE_FILLED, steps=3, k_pca=5, store=str(tmp_path))
