@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_tabular.operators.stats import moments
+from spark_tabular.session import wide_rows
 
 
 def cross_products(df: DataFrame, cols: Sequence[str], center: Sequence[float] | None = None):
@@ -52,7 +53,9 @@ def cross_products(df: DataFrame, cols: Sequence[str], center: Sequence[float] |
     sums = sel.mapInArrow(partial, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v"))
     g = np.zeros((d, d))
     n = 0
-    for r in sums.collect():
+    with wide_rows(df.sparkSession):
+        cells = sums.collect()
+    for r in cells:
         if r["i"] < 0:
             n = int(round(r["v"]))
         else:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from spark_tabular.functions.columns import linear_score, logistic_probability
 from spark_tabular.operators.linalg import cross_products
-from spark_tabular.session import checkpoint_root, default_parallelism
+from spark_tabular.session import checkpoint_root, default_parallelism, wide_rows
 
 # The per-block functions below run on executors; ship them by value so
 # workers need not have this package installed.
@@ -181,9 +181,10 @@ class DesignBlocks:
             if held:
                 yield np.concatenate(held)
 
-        packed = sel.mapInArrow(pack, "blk binary").rdd.map(lambda row: np.load(io.BytesIO(row.blk), allow_pickle=False))
-        packed.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n = packed.map(len).sum()
+        with wide_rows(spark):
+            packed = sel.mapInArrow(pack, "blk binary").rdd.map(lambda row: np.load(io.BytesIO(row.blk), allow_pickle=False))
+            packed.persist(StorageLevel.MEMORY_AND_DISK)
+            self.n = packed.map(len).sum()
         if self.n == 0:
             packed.unpersist()
             raise ValueError("no training rows")
