@@ -14,7 +14,7 @@ from spark_tabular.functions.columns import classify
 from spark_tabular.operators.frame import dedupe_by_key
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.stages import scoring_pipeline
-from spark_tabular.session import run_folder
+from spark_tabular.session import run_folder, settled
 from spark_tabular.sources.tables import read_parquet_table
 
 STEPS = 1000
@@ -62,9 +62,9 @@ def explain_scores(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 
 def score_feed(model: PipelineModel, feed: DataFrame) -> DataFrame:
-    """(listing_id, scrape_id, scraped_at, expensive) of each distinct scrape; only these narrow rows are shuffled."""
+    """(listing_id, scrape_id, scraped_at, expensive) of each distinct scrape; only these narrow rows are stored and shuffled."""
     scored = model.transform(feed).select(L.FEED_KEY, L.SCRAPE_KEY, "scraped_at", F.col("probability").alias("expensive"))
-    return dedupe_by_key(scored, L.SCRAPE_KEY)
+    return dedupe_by_key(settled(scored, "scores"), L.SCRAPE_KEY)
 
 
 def score_versions(model: PipelineModel, snapshots: list[DataFrame], feed: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def score_versions(model: PipelineModel, snapshots: list[DataFrame], feed: DataF
         first = model.transform(snapshot).select(
             F.col(L.KEY).alias(L.FEED_KEY), F.lit(None).cast("long").alias(L.SCRAPE_KEY), F.lit(None).cast("timestamp").alias("scraped_at"),
             F.col("probability").alias("expensive"))
-        versions = versions.unionByName(dedupe_by_key(first, L.FEED_KEY))
+        versions = versions.unionByName(dedupe_by_key(settled(first, "scores"), L.FEED_KEY))
     return versions
 
 
