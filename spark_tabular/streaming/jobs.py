@@ -23,7 +23,7 @@ from spark_tabular.operators.validate import clean, nan_rules, quarantine
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import FULL, PreparedModel
 from spark_tabular.plans.workflows import fit_scorer
-from spark_tabular.session import path_exists, run_folder
+from spark_tabular.session import path_exists, run_folder, wide_rows
 from spark_tabular.sources.tables import read_parquet_table
 from spark_tabular.streaming.feed import drop_redeliveries, read_feed, run_to_end
 
@@ -103,9 +103,10 @@ def score_scrapes(spark: SparkSession, folder: str, feed: DataFrame, root: str,
     keep = [L.SCRAPE_KEY, L.FEED_KEY, "scraped_at"]
     scored = prep.transform(drop_redeliveries(feed), keep=keep) \
         .select(*keep, model.probability().alias("expensive"))
-    q = (scored.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-         .option("path", f"{root}/predictions").trigger(availableNow=True).start())
-    run_to_end(q)
+    with wide_rows(spark):
+        q = (scored.writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
+             .option("path", f"{root}/predictions").trigger(availableNow=True).start())
+        run_to_end(q)
     return spark.read.parquet(f"{root}/predictions")
 
 
