@@ -8,9 +8,11 @@ score. Scored rows are written with Spark's parallel CSV writer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from spark_tabular.operators.scale import fit_standardizer
 from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, FULL, Preparation, PreparedModel, Recipe
+from spark_tabular.session import checkpoint_root
 
 
 # The ways to train and score listings that the library offers, as arguments of train_and_score.
@@ -134,10 +137,15 @@ def compare_preparations(df: DataFrame, forms: dict[str, dict] = FORMS, test_siz
     sided = df.withColumn("side", side_expr(L.KEY, test_size, seed))
     train, test = (sided.where(F.col("side") == s).drop("side") for s in ("train", "test"))
     labels = dedupe_by_key(test.select(L.KEY, L.LABEL), L.KEY)
-    scored = [
-        train_and_score(train, test.drop(L.LABEL), align=True, **options).select(L.KEY, F.col("expensive").alias("p"), F.lit(name).alias("preparation"))
-        for name, options in forms.items()
-    ]
+    checkpoint_root(df.sparkSession)
+
+    def run(name: str) -> DataFrame:
+        found = train_and_score(train, test.drop(L.LABEL), align=True, **forms[name])
+        return found.select(L.KEY, F.col("expensive").alias("p"), F.lit(name).alias("preparation"))
+
+    # Two at a time: one form's jobs fill the cores while the other's are planned.
+    with ThreadPoolExecutor(2) as pool:
+        scored = list(pool.map(inheritable_thread_target(run), forms))
     joined = reduce(DataFrame.unionByName, scored).join(labels, L.KEY)
     areas = {r["group"]: r["auc"] for r in grouped_auc(joined, L.LABEL, "p", "preparation")}
     known = [a for a in areas.values() if a is not None]

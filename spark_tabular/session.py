@@ -10,6 +10,7 @@ cluster must name one that all executors share.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -40,23 +41,31 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_wide_lock = threading.Lock()
+_wide_before: list[str | None] = []  # the setting before each pass that runs now, oldest first
+
+
 @contextmanager
 def wide_rows(spark: SparkSession) -> Iterator[None]:
-    """For passes over many computed columns.
+    """For passes over many computed columns, also from several threads at once.
 
     Spark puts them all in one function. HotSpot interprets functions of over
     8000 bytes instead of compiling them; with this limit Spark splits them.
     """
     name = "spark.sql.codegen.hugeMethodLimit"
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, "8000")
+    with _wide_lock:
+        _wide_before.append(_wide_before[0] if _wide_before else spark.conf.get(name, None))
+        spark.conf.set(name, "8000")
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _wide_lock:
+            before = _wide_before.pop()
+            if not _wide_before:
+                if before is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, before)
 
 
 def settled(df: DataFrame, job: str) -> DataFrame:
