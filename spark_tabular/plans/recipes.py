@@ -50,7 +50,7 @@ from spark_tabular.operators.frame import NUMERIC_TYPES, drop_columns, nan_to_nu
 from spark_tabular.operators.scale import min_max_expr, standard_expr
 from spark_tabular.operators.stats import exact_medians, modes, moments
 from spark_tabular.plans import listings as L
-from spark_tabular.session import settled
+from spark_tabular.session import settled, spread
 
 RATES = ["host_response_rate", "host_acceptance_rate"]
 VERIFY_PREFIX = "host_verification_"
@@ -291,7 +291,7 @@ class Preparation:
         r = self.recipe
         model = PreparedModel(r)
         keep = [c for c in (self.key, self.label) if c in df.columns]
-        cleaned = settled(model._cleaned(df, keep), "preparation")
+        cleaned = settled(model._cleaned(spread(df), keep), "preparation")
         cleaned_cols = set(cleaned.columns)
         # Level 1: fill values, flag counts, tokens and categories (independent of each other).
         median_cols = [c for c in (*r.median_fill, *(RATES if r.parse_rates else ())) if c in cleaned_cols]

@@ -76,6 +76,15 @@ def settled(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` with its rows dealt out evenly over all cores.
+
+    Spark reads a row group in one task, and a table of millions of rows may lie
+    in one or two of them. For passes that do much with each row.
+    """
+    return df.repartition(2 * default_parallelism(df.sparkSession))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -57,6 +57,13 @@ def test_train_and_score_matches_numpy(spark, sf_small, refit):
     assert found == pytest.approx(want)
 
 
+def test_rows_of_one_row_group_are_prepared_by_several_tasks(spark, sf_small):
+    train = read_parquet_table(spark, sf_small, "listings")
+    assert len(train.inputFiles()) == 1
+    features = Preparation(COMPACT).fit_transform(train)[1]
+    assert len(features.inputFiles()) > 1 and features.count() == train.count()
+
+
 def test_training_reads_its_table_once(spark, sf_small):
     train, score = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("listings", "new_listings"))
     read = spark.sparkContext.accumulator(0)
