@@ -38,7 +38,7 @@ from spark_tabular.operators.scale import fit_standardizer
 from spark_tabular.operators.split import fold_expr, side_expr
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, FULL, Preparation, PreparedModel, Recipe
-from spark_tabular.session import checkpoint_root
+from spark_tabular.session import checkpoint_root, spread
 
 
 # The ways to train and score listings that the library offers, as arguments of train_and_score.
@@ -61,7 +61,7 @@ def prepare_scoring(train_prep: PreparedModel, score: DataFrame, refit: bool, al
     scoring row lacks is 0.
     """
     if not refit:
-        return train_prep.transform(score, keep=[key])
+        return train_prep.transform(spread(score), keep=[key])
     align = train_prep.recipe.align if align is None else align
     own, features = Preparation(train_prep.recipe, key=key, label=L.LABEL).fit_transform(score, like=train_prep if align else None)
     missing = [c for c in train_prep.features if c not in own.features]

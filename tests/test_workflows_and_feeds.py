@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from spark_tabular.operators.encode import one_hot_categories
 from spark_tabular.operators.linalg import correlation_matrix, f_scores, fit_pca, select_k_best
 from spark_tabular.plans.recipes import BASELINE_FILLED, COMPACT, PreparedModel, Preparation
-from spark_tabular.plans.workflows import compare_preparations, complete_case_regression, holdout_auc, train_and_score
+from spark_tabular.plans.workflows import compare_preparations, complete_case_regression, holdout_auc, prepare_scoring, train_and_score
 from spark_tabular.sources.tables import read_parquet_table
 from spark_tabular.streaming.feed import read_feed
 from spark_tabular.streaming.jobs import dedupe_scrapes, score_scrapes, stream_dedupe_scrapes, validate_scrapes
@@ -64,6 +64,13 @@ def test_rows_of_one_row_group_are_prepared_by_several_tasks(spark, sf_small):
     assert len(features.inputFiles()) > 1 and features.count() == train.count()
 
 
+def test_rows_of_one_row_group_are_scored_by_several_tasks(spark, sf_small):
+    train, new = read_parquet_table(spark, sf_small, "listings"), read_parquet_table(spark, sf_small, "new_listings")
+    scored = prepare_scoring(Preparation(COMPACT).fit(train), new, refit=False)
+    assert len(new.inputFiles()) == 1
+    assert scored.select(F.spark_partition_id()).distinct().count() > 1 and scored.count() == new.count()
+
+
 def test_training_reads_its_table_once(spark, sf_small):
     train, score = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("listings", "new_listings"))
     read = spark.sparkContext.accumulator(0)
