@@ -14,7 +14,7 @@ from spark_tabular.functions.columns import classify
 from spark_tabular.operators.frame import dedupe_by_key
 from spark_tabular.plans import listings as L
 from spark_tabular.plans.stages import scoring_pipeline
-from spark_tabular.session import run_folder, settled
+from spark_tabular.session import run_folder, settled, spread
 from spark_tabular.sources.tables import read_parquet_table
 
 STEPS = 1000
@@ -22,7 +22,7 @@ STEPS = 1000
 
 def publish(train: DataFrame, path: str, steps: int = STEPS) -> PipelineModel:
     """Train on labelled listings, store preparation and model together, and return the stored copy."""
-    scoring_pipeline(steps=steps).fit(train).write().save(path)
+    scoring_pipeline(steps=steps).fit(spread(train)).write().save(path)
     return PipelineModel.load(path)
 
 
@@ -63,7 +63,7 @@ def explain_scores(model: PipelineModel, listings: DataFrame) -> DataFrame:
 
 def score_feed(model: PipelineModel, feed: DataFrame) -> DataFrame:
     """(listing_id, scrape_id, scraped_at, expensive) of each distinct scrape; only these narrow rows are stored and shuffled."""
-    scored = model.transform(feed).select(L.FEED_KEY, L.SCRAPE_KEY, "scraped_at", F.col("probability").alias("expensive"))
+    scored = model.transform(spread(feed)).select(L.FEED_KEY, L.SCRAPE_KEY, "scraped_at", F.col("probability").alias("expensive"))
     return dedupe_by_key(settled(scored, "scores"), L.SCRAPE_KEY)
 
 
@@ -71,7 +71,7 @@ def score_versions(model: PipelineModel, snapshots: list[DataFrame], feed: DataF
     """The scored scrapes, and each listing's snapshot as its first version, without scrape and time."""
     versions = score_feed(model, feed)
     for snapshot in snapshots:
-        first = model.transform(snapshot).select(
+        first = model.transform(spread(snapshot)).select(
             F.col(L.KEY).alias(L.FEED_KEY), F.lit(None).cast("long").alias(L.SCRAPE_KEY), F.lit(None).cast("timestamp").alias("scraped_at"),
             F.col("probability").alias("expensive"))
         versions = versions.unionByName(dedupe_by_key(settled(first, "scores"), L.FEED_KEY))

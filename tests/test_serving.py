@@ -210,3 +210,9 @@ def test_model_comparison_matches_numpy(tables):
     assert found["linear_gd", "test_mse"] == pytest.approx(np.mean((x[test] @ w + b - y[test]) ** 2), abs=1e-9)
     expensive = x[test] @ v + a > 0
     assert found["logistic_gd", "1_recall"] == pytest.approx(expensive[y[test] == 1].mean())
+
+
+def test_scrapes_of_one_row_group_are_scored_by_several_tasks(tables, stored):
+    assert len(tables["listing_scrapes"].inputFiles()) == 1
+    assert len(serving.score_feed(stored, tables["listing_scrapes"]).inputFiles()) > 1
+    assert len(serving.score_versions(stored, [tables["listings"]], tables["listing_scrapes"].limit(0)).inputFiles()) > 1
