@@ -236,6 +236,21 @@ def _course_terms(m: np.ndarray, points: np.ndarray, curved: bool, d: int, maske
     return np.concatenate(found)
 
 
+def _every_step(at: np.ndarray, length: int) -> np.ndarray:
+    """Weights that make values at the steps ``at`` into values at all steps.
+
+    Each value lies on a polynomial through its six nearest, in the logarithm of the step.
+    """
+    steps, few = np.arange(length), min(6, len(at))
+    x, nodes = np.log1p(steps), np.log1p(at)
+    near = np.clip(np.searchsorted(at, steps, side="right") - few // 2, 0, len(at) - few)[:, None] + np.arange(few)
+    weights = np.zeros((length, len(at)))
+    for j in range(few):
+        others = nodes[np.delete(near, j, axis=1)]
+        weights[steps, near[:, j]] = np.prod((x[:, None] - others) / (nodes[near[:, j]][:, None] - others), axis=1)
+    return weights
+
+
 class LogisticGD:
     """Logistic regression by fixed-step full-batch gradient descent.
 
@@ -282,11 +297,13 @@ class LogisticGD:
         steps = np.arange(length)
         # Weights change less and less, so places and the shares between them go by the logarithm of the step.
         places = np.unique(np.geomspace(1, length, 24).round().astype(int)) - 1
+        # Gradients at these tell those of all steps closely, so that few passes need to take them all.
+        close = np.unique(np.append(steps[:32], np.geomspace(min(32, length), length, 128).round().astype(int) - 1))
         course = np.repeat(start[:, None], length + 1, axis=1)
         before = math.inf
-        for at in (steps[:1], places, places, places, *[steps] * 8):
+        for at in (steps[:1], places, places, places, close, close, *[steps] * 8):
             complete = len(at) == length
-            curved = length > 1 and at is not steps
+            curved = length > 1 and at is not steps and at is not close
             gradients, found = self._terms(blocks, course[:, at], curved, masked)
             if length == 1:
                 return start - self.rate * gradients[:, 0]
@@ -294,7 +311,7 @@ class LogisticGD:
                 hessians, known = found, at
             off = gradients - (course[:, at] - course[:, at + 1]) / self.rate
             if not complete:
-                off = np.stack([np.stack([np.interp(np.log1p(steps), np.log1p(at), c) for c in o.T], axis=1) for o in off])
+                off = _every_step(at, length) @ off
             correction = self._correction(off, hessians, np.interp(np.log1p(steps), np.log1p(known), np.arange(len(known))))
             course += correction
             change = np.abs(correction).max() / max(1.0, np.abs(course).max())

@@ -142,3 +142,31 @@ def test_splits_are_repeatable(spark):
     assert a == b and 0.19 <= sum(v == "test" for v in a.values()) / 20000 <= 0.21
     folds = assign_folds(ids, "k").groupBy("fold").count().collect()
     assert len(folds) == 10 and all(1800 <= r["count"] <= 2200 for r in folds)
+
+
+def test_descent_takes_all_steps_gradients_in_two_passes():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 5)) @ rng.normal(size=(5, 5))
+    rows = np.column_stack([x, rng.random(400) < 1 / (1 + np.exp(-x[:, 0])), np.zeros(400)])
+
+    class Block:
+        """All rows in one block, without a session."""
+
+        d, features = 5, list("abcde")
+
+        def reduce(self, fn):
+            return fn(rows)
+
+    class Counted(LogisticGD):
+        taken = []
+
+        def _terms(self, blocks, points, curved, masked):
+            self.taken.append(points.shape[1])
+            return super()._terms(blocks, points, curved, masked)
+
+    model = Counted(0.1, 1000).fit_blocks(Block())[0]
+    w, x1 = np.zeros(6), np.column_stack([x, np.ones(400)])
+    for _ in range(1000):
+        w -= 0.1 * x1.T @ (1 / (1 + np.exp(-x1 @ w)) - rows[:, 5]) / 400
+    assert [*model.weights, model.intercept] == pytest.approx(w, abs=1e-10)
+    assert Counted.taken.count(1000) <= 2
