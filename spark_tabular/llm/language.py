@@ -126,6 +126,13 @@ def _sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
+def _arrays(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Each list of numbers as a view of the column's memory."""
+    for chunk in lists.chunks:
+        values, ends = chunk.values.to_numpy(), chunk.offsets.to_numpy()
+        yield from (values[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True))
+
+
 def fit_language_model(docs: DataFrame, train: Column, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn from the rows of ``docs`` (doc_id, text, lang) that ``train`` selects and that have a language.
 
@@ -141,17 +148,19 @@ def fit_language_model(docs: DataFrame, train: Column, sample_docs: int = SAMPLE
     model = LanguageModel(languages, np.ones(SLOTS), np.zeros((SLOTS, len(languages))))
     if not languages:
         return model
-    found = labelled.select("text").mapInArrow(_document_frequencies, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    found = labelled.select("text").mapInArrow(_document_frequencies, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     documents = np.zeros(SLOTS)
-    documents[found["slot"]] = found["n"]
+    documents[found["slot"].to_numpy()] = found["n"].to_numpy()
     model.idf = np.log((1 + total) / (1 + documents)) + 1
 
     draw = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_docs / len(languages) / sizes[lang]))])
     sample = labelled.where(draw < share[F.col("lang")]).select("text", "lang", (F.pmod(F.xxhash64("doc_id", F.lit(12)), F.lit(5)) == 0).alias("spare"))
-    drawn = sample.mapInArrow(_sparse_rows, "slots array<int>, counts array<int>, lang string, spare boolean").toPandas()
-    rows = [(np.asarray(s), np.asarray(c), languages.index(lang)) for s, c, lang in zip(drawn["slots"], drawn["counts"], drawn["lang"], strict=True)]
-    spare = drawn["spare"].to_numpy(bool)
+    # Arrow keeps the millions of slots and counts as plain numbers, not as an object each.
+    drawn = sample.mapInArrow(_sparse_rows, "slots array<int>, counts array<int>, lang string, spare boolean").toArrow()
+    lists = zip(_arrays(drawn["slots"]), _arrays(drawn["counts"]), drawn["lang"].to_pylist(), strict=True)
+    rows = [(slots, counts, languages.index(lang)) for slots, counts, lang in lists]
+    spare = drawn["spare"].to_pylist()
     fit_ftrl(model, [r for r, s in zip(rows, spare, strict=True) if not s] or rows)
     model.temperature = fit_temperature(model, [r for r, s in zip(rows, spare, strict=True) if s])
     return model

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from functools import reduce
 
@@ -186,6 +187,19 @@ def test_texts_without_letters_have_no_language(docs, texts):
     assert all((found[3 * i + 1] == ("und", 0.0)) == (not any(c.isalpha() for c in t or "")) for i, t in enumerate(texts))
 
 
+def test_a_language_sample_takes_little_memory(spark):
+    draw = random.Random(4)
+    letters = [chr(c) for c in range(0x4E00, 0x5E00)]
+    rows = [(i, "".join(draw.choices(letters, k=4_000)), "ab"[i % 2]) for i in range(200)]  # made-up texts, languages too
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    fit_language_model(docs, F.lit(True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Some 1.5 million n-grams, each with a slot, a count and a weight: 16 bytes.
+    assert peak < 60e6
+
+
 def test_quality_counts_and_verdict(spark):
     draw = random.Random(9)
     vocabulary = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(900)]
